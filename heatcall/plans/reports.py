@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import cleaning, enrich, summaries
+from heatcall.operators import adjusted, audit, cleaning, enrich, series, summaries
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans.study import Study
 
@@ -299,3 +299,65 @@ def readings_with_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading times holding more than one cleaned reading."""
     return summaries.readings_with_conflicts(Study.load(spark, data_dir).readings)
 
+
+
+# ---- audits and the hourly series ----------------------------------------------------
+
+
+def duplicate_incident_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident numbers carried by several raw records, with how they differ."""
+    return audit.duplicate_incident_numbers(Study.load(spark, data_dir).tables.calls)
+
+
+def ingest_audit_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw extract: rows, exact repeats, blank and repeated incident numbers."""
+    return audit.audit_extracts(Study.load(spark, data_dir).tables.calls)
+
+
+def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every incident, from all extracts' rows."""
+    calls = Study.load(spark, data_dir).tables.calls
+    return audit.current_versions(audit.upsert_extract(None, calls))
+
+
+def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly series with gaps filled by the day's mean degree."""
+    study = Study.load(spark, data_dir)
+    return series.fill_missing_hours(study.readings, study.cfg.reading_minute)
+
+
+# ---- adjusted percentages and the general matrix -------------------------------------
+
+
+def exposure_adjusted_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's share of its calls per bucket over the bucket's share of hours."""
+    study = Study.load(spark, data_dir)
+    return adjusted.exposure_adjusted_share(study.enriched(), study.readings, C.GROUP)
+
+
+def standardized_ratio_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed over temperature-expected calls per postal code and group, times 100."""
+    study = Study.load(spark, data_dir)
+    buckets = [*study.cfg.buckets.labels, None]
+    return adjusted.standardized_ratio_by_area(study.enriched(), C.GROUP, "zipcode", buckets)
+
+
+def exposure_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = (C.GROUP,),
+    measure: str = RATIO,
+    only: Sequence[str] | None = None,
+    exclude: Sequence[str] = (C.OTHER,),
+    drop_null: bool = True,
+    shown: Sequence[str] | None = None,
+    mode: str = C.LEGACY,
+) -> DataFrame:
+    """Any matrix: ``ratio``, ``zscore`` or ``percent`` by any label keys.
+
+    The label filter applies to the last key; ``shown`` picks the bucket
+    columns and ``mode`` the snapping rule.  The defaults give the flagship
+    ``ratio_by_group``.
+    """
+    labels = LabelFilter(keys[-1], tuple(only) if only is not None else None, tuple(exclude), drop_null)
+    return _matrix(spark, data_dir, list(keys), measure, labels, mode, list(shown) if shown else None)
