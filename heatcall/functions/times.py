@@ -2,9 +2,12 @@
 
 All times are ``TIMESTAMP_NTZ``: the inputs carry no zone, and keys must not
 move when a session runs in a zone with daylight-saving changes.  Parsing
-extracts the fields with a regular expression and builds the timestamp with
-``try_make_timestamp_ntz``, so an invalid date such as 30 February gives
-null instead of an error, and the result never depends on the session zone.
+validates the layout with one regular expression, splits out the fields and
+builds the timestamp with ``try_make_timestamp_ntz``, so an invalid date such
+as 30 February gives null instead of an error, and the result never depends
+on the session zone.  Snapping rebuilds the timestamp from its fields for the
+same reason: interval arithmetic across zones would shift keys at clock
+changes.
 """
 
 from __future__ import annotations
@@ -20,27 +23,27 @@ READING_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 READING_CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})"
 
 
-def _field(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _fields(text: Column, separators: str) -> Column:
+    return F.split(text, separators)
+
+
+def _int(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
 
 def parse_arrival(date_text: Column, time_text: Column) -> Column:
     """Arrival timestamp from ``M/d/yy`` and ``H:m:s`` text; anything else is null.
 
     Two-digit years are read as 20yy.  A four-digit year, trailing text or an
-    impossible date gives null.
+    impossible date gives null.  The layout check gates only the year, so
+    the split stays outside any conditional branch and Spark evaluates it
+    once per row (common subexpressions inside ``CASE`` branches are not
+    shared).
     """
     text = F.concat(date_text, F.lit(" "), time_text)
-    ok = text.rlike(ARRIVAL_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        _field(text, ARRIVAL_PATTERN, 3) + F.lit(2000),
-        _field(text, ARRIVAL_PATTERN, 1),
-        _field(text, ARRIVAL_PATTERN, 2),
-        _field(text, ARRIVAL_PATTERN, 4),
-        _field(text, ARRIVAL_PATTERN, 5),
-        _field(text, ARRIVAL_PATTERN, 6),
-    )
-    return F.when(ok, ts)
+    parts = _fields(text, "[/ :]")
+    year = F.when(text.rlike(ARRIVAL_PATTERN), _int(parts, 3) + F.lit(2000))
+    return F.try_make_timestamp_ntz(year, _int(parts, 1), _int(parts, 2), _int(parts, 4), _int(parts, 5), _int(parts, 6))
 
 
 def parse_reading_time(date_text: Column, time_text: Column) -> Column:
@@ -50,15 +53,12 @@ def parse_reading_time(date_text: Column, time_text: Column) -> Column:
     as 18:05.  A date in another layout gives null.
     """
     ok = date_text.rlike(READING_DATE_PATTERN) & time_text.rlike(READING_CLOCK_PATTERN)
-    ts = F.try_make_timestamp_ntz(
-        _field(date_text, READING_DATE_PATTERN, 1),
-        _field(date_text, READING_DATE_PATTERN, 2),
-        _field(date_text, READING_DATE_PATTERN, 3),
-        _field(time_text, READING_CLOCK_PATTERN, 1),
-        _field(time_text, READING_CLOCK_PATTERN, 2),
-        F.lit(0),
+    day = _fields(date_text, "-")
+    clock = _fields(time_text, ":")
+    minute = F.substring(F.try_element_at(clock, F.lit(2)), 1, 2).try_cast("int")
+    return F.try_make_timestamp_ntz(
+        F.when(ok, _int(day, 1)), _int(day, 2), _int(day, 3), _int(clock, 1), minute, F.lit(0)
     )
-    return F.when(ok, ts)
 
 
 def with_minute(ts: Column, minute: int) -> Column:
@@ -85,6 +85,5 @@ def snap_legacy(ts: Column, reading_minute: int = 54, switch_minute: int = 24) -
     24 it maps to the same hour on the previous day, so 10:10 on 4 July keys
     as 10:54 on 3 July.  Kept so that published figures can be reproduced.
     """
-    same_hour = with_minute(ts, reading_minute)
-    day_before = same_hour - F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(F.minute(ts) < switch_minute, day_before).otherwise(same_hour)
+    back = F.when(F.minute(ts) < switch_minute, F.lit(1)).otherwise(F.lit(0))
+    return with_minute(ts, reading_minute) - F.make_dt_interval(back, F.lit(0), F.lit(0), F.lit(0))

@@ -56,33 +56,36 @@ def incomplete_call(df: DataFrame) -> Column:
 
 
 def annotate_calls(raw: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Raw calls plus ``zip_digits``, ``arrive_time`` and ``reason``.
+    """Raw calls plus ``zip_digits``, ``arrive_time``, ``reason`` and ``usable``.
 
     ``reason`` is the first of ``excluded_disposition``, ``incomplete``,
     ``outside_study_area`` and ``unparsed_time`` that applies, or null for a
-    usable call.  Calls with ``unparsed_time`` are still kept by cleaning.
+    usable call.  ``usable`` says whether cleaning keeps the row: calls with
+    ``unparsed_time`` are kept, with a null time.
     """
     disposition = F.col("destination_patient_disposition")
     df = raw.withColumn("zip_digits", digits_only(F.col("zipcode")))
     df = flag_membership(df, disposition, lists, C.EXCLUDED_DISPOSITION, "_excluded")
     df = flag_membership(df, F.col("zip_digits"), lists, C.STUDY_ZIP, "_in_study")
     df = df.withColumn("arrive_time", parse_arrival(F.col("incident_date"), F.col("arrived_on_scene_time")))
+    excluded = disposition.isNull() | F.col("_excluded")
+    incomplete = incomplete_call(df)
+    outside = ~F.col("_in_study")
     reason = (
-        F.when(disposition.isNull() | F.col("_excluded"), F.lit(EXCLUDED_DISPOSITION))
-        .when(incomplete_call(df), F.lit(INCOMPLETE))
-        .when(~F.col("_in_study"), F.lit(OUTSIDE_STUDY_AREA))
+        F.when(excluded, F.lit(EXCLUDED_DISPOSITION))
+        .when(incomplete, F.lit(INCOMPLETE))
+        .when(outside, F.lit(OUTSIDE_STUDY_AREA))
         .when(F.col("arrive_time").isNull(), F.lit(UNPARSED_TIME))
     )
-    return df.withColumn("reason", reason).drop("_excluded", "_in_study")
-
-
-def _kept(reason: Column) -> Column:
-    return reason.isNull() | (reason == UNPARSED_TIME)
+    # Whether cleaning keeps the row; it does not depend on the parsed time,
+    # so filtering on it never evaluates the parser.
+    usable = ~(excluded | incomplete | outside)
+    return df.withColumns({"reason": reason, "usable": usable}).drop("_excluded", "_in_study")
 
 
 def finish_calls(annotated: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Cleaned calls from annotated ones: keys, labels and the output columns."""
-    kept = annotated.filter(_kept(F.col("reason")))
+    kept = annotated.filter(F.col("usable"))
     keyed = kept.withColumns(
         {
             "zipcode": F.col("zip_digits"),
@@ -110,11 +113,12 @@ def quarantine_calls(raw: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -
 
 
 def annotate_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Raw readings plus ``degree``, ``reading_time`` and ``reason``.
+    """Raw readings plus ``degree``, ``reading_time``, ``reason`` and ``usable``.
 
     ``reason`` is the first of ``not_hourly`` (the time lacks ``:54``),
     ``bad_temperature`` (no plain number, or a fault value such as 1) and
-    ``unparsed_time`` that applies, or null.
+    ``unparsed_time`` that applies, or null.  ``usable`` says whether
+    cleaning keeps the row; readings with an unparsed time are kept.
     """
     minute_tag = f":{cfg.reading_minute:02d}"
     df = raw.withColumns(
@@ -123,13 +127,14 @@ def annotate_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
             "reading_time": parse_reading_time(F.col("DATE"), F.col("TIME")),
         }
     )
+    not_hourly = ~_true(F.col("TIME").contains(minute_tag))
     bad_degree = F.col("degree").isNull() | F.col("degree").isin(list(cfg.invalid_degrees))
     reason = (
-        F.when(~_true(F.col("TIME").contains(minute_tag)), F.lit(NOT_HOURLY))
+        F.when(not_hourly, F.lit(NOT_HOURLY))
         .when(bad_degree, F.lit(BAD_TEMPERATURE))
         .when(F.col("reading_time").isNull(), F.lit(UNPARSED_TIME))
     )
-    return df.withColumn("reason", reason)
+    return df.withColumns({"reason": reason, "usable": ~(not_hourly | bad_degree)})
 
 
 def clean_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -140,7 +145,7 @@ def clean_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     is one hour of exposure.
     """
     annotated = annotate_readings(raw, cfg)
-    kept = annotated.filter(_kept(F.col("reason")))
+    kept = annotated.filter(F.col("usable"))
     bucketed = kept.withColumns(
         {
             "bucket": bucket_label(F.col("degree"), cfg.buckets),

@@ -18,9 +18,21 @@ from heatcall.operators.joins import broadcast_within
 
 _RT = "_reading_time"
 
+# Stands in for a missing call key.  Reading times fall on whole minutes and
+# this has a seconds part, so it never matches a reading.  With it the join
+# key cannot be null, and Catalyst adds no not-null filter for it, a filter
+# it would otherwise push into the scan with the whole time parser inlined.
+_NO_KEY = "0001-01-01 00:00:01"
+
+
+def _call_key(key: str):
+    return F.coalesce(F.col(key), F.lit(_NO_KEY).cast("timestamp_ntz"))
+
 
 def _reading_side(readings: DataFrame, row_bound: int, max_rows: int) -> DataFrame:
-    side = readings.select(F.col("reading_time").alias(_RT), *C.READING_CARRIED_COLUMNS)
+    side = readings.filter(F.col("reading_time").isNotNull()).select(
+        F.col("reading_time").alias(_RT), *C.READING_CARRIED_COLUMNS
+    )
     return broadcast_within(side, row_bound, max_rows)
 
 
@@ -40,7 +52,7 @@ def enrich(
     """
     key = C.SNAP_KEYS[mode]
     side = _reading_side(readings, row_bound, max_rows)
-    joined = calls.join(side, F.col(key) == F.col(_RT), "inner")
+    joined = calls.join(side, _call_key(key) == F.col(_RT), "inner")
     return joined.select(*C.ENRICHED_COLUMNS)
 
 
