@@ -85,7 +85,7 @@ def readings_without_calls(calls: DataFrame, readings: DataFrame, mode: str = C.
     so only distinct hours cross the network, never call rows.
     """
     key = C.SNAP_KEYS[mode]
-    call_hours = calls.select(F.col(key).alias(_RT)).filter(F.col(_RT).isNotNull()).distinct()
+    call_hours = calls.select(_call_key(key).alias(_RT)).distinct()
     return readings.join(call_hours, F.col("reading_time") == F.col(_RT), "left_anti")
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CALLS_TABLE = "ems_calls"
 READINGS_TABLE = "weather_readings"
@@ -42,10 +43,26 @@ class StudyTables:
         return self.lists.count()
 
 
+def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer partitions.
+
+    A large table arrives as many files and row groups and is left alone.  A
+    table stored as one or two unsplittable row groups would otherwise be
+    parsed by one task; hashing on ``keys`` (deterministic, so a retried task
+    sees the same rows) gives every core a share.  Column pruning and
+    filters still reach the scan below the exchange.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *[F.col(k) for k in keys])
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> StudyTables:
     """Read ``ems_calls``, ``weather_readings`` and ``value_lists`` from ``data_dir``."""
+    calls = spark.read.parquet(table_path(data_dir, CALLS_TABLE))
     return StudyTables(
-        calls=spark.read.parquet(table_path(data_dir, CALLS_TABLE)),
+        calls=spread_input(calls, ["incident_number", "received_at"]),
         readings=spark.read.parquet(table_path(data_dir, READINGS_TABLE)),
         lists=spark.read.parquet(table_path(data_dir, LISTS_TABLE)),
     )
