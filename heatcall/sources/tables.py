@@ -52,8 +52,13 @@ def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
     sees the same rows) gives every core a share.  Column pruning and
     filters still reach the scan below the exchange.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if partitions >= slots:
         return df
     return df.repartition(slots, *[F.col(k) for k in keys])
 

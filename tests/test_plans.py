@@ -41,12 +41,11 @@ def test_calls_are_aggregated_before_any_shuffle(spark, small_dir, name):
     for node in _walk(plan):
         if node.nodeName() == "Exchange" and _reads_calls(node):
             child = _children(node)[0]
-            # Either partial aggregates of calls, or the hash spread of a
-            # single-file input (one row group) before any work is done.
-            assert child.nodeName() in ("HashAggregate", "ObjectHashAggregate", "SortAggregate") or (
-                "ems_calls" in child.toString() and child.nodeName() in ("Scan parquet ", "FileSourceScan", "Project", "Filter")
-                or "Scan" in child.nodeName()
-            ), f"{name}: unaggregated calls shuffled below {child.nodeName()}"
+            aggregated = child.nodeName() in ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
+            # Or the hash spread of a single-file input: only the filtered,
+            # pruned scan below it, no join and no other exchange.
+            spread = all(n.nodeName() in ("Filter", "Project", "ColumnarToRow") or "Scan" in n.nodeName() for n in _walk(child))
+            assert aggregated or spread, f"{name}: unaggregated calls shuffled below {child.nodeName()}"
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
