@@ -24,8 +24,20 @@ def _plan(df):
     return executed.initialPlan() if executed.nodeName() == "AdaptiveSparkPlan" else executed
 
 
-def _reads_calls(node) -> bool:
-    return any("ems_calls" in n.toString() and "Scan" in n.nodeName() for n in _walk(node))
+AGGREGATES = ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
+
+
+def _is_calls_scan(node) -> bool:
+    return "Scan" in node.nodeName() and "ems_calls" in node.toString()
+
+
+def _raw_path(node) -> bool:
+    """Whether some path from ``node`` reaches the calls scan without an aggregate."""
+    if _is_calls_scan(node):
+        return True
+    if node.nodeName() in AGGREGATES:
+        return False
+    return any(_raw_path(child) for child in _children(node))
 
 
 @pytest.mark.parametrize(
@@ -39,18 +51,18 @@ def test_calls_are_aggregated_before_any_shuffle(spark, small_dir, name):
     assert "SortMergeJoin" not in names and "BroadcastNestedLoopJoin" not in names
     assert not any("Python" in n or "ArrowEval" in n for n in names)
     for node in _walk(plan):
-        if node.nodeName() == "Exchange" and _reads_calls(node):
-            child = _children(node)[0]
-            aggregated = child.nodeName() in ("HashAggregate", "ObjectHashAggregate", "SortAggregate")
-            # Or the hash spread of a single-file input: only the filtered,
-            # pruned scan below it, no join and no other exchange.
-            spread = all(n.nodeName() in ("Filter", "Project", "ColumnarToRow") or "Scan" in n.nodeName() for n in _walk(child))
-            assert aggregated or spread, f"{name}: unaggregated calls shuffled below {child.nodeName()}"
+        if node.nodeName() == "Exchange" and _raw_path(_children(node)[0]):
+            # Only the hash spread of a single-file input may move raw calls:
+            # the filtered, pruned scan directly below it, nothing else.
+            below = [n.nodeName() for n in _walk(_children(node)[0])]
+            assert all(n in ("Filter", "Project", "ColumnarToRow") or "Scan" in n for n in below), (
+                f"{name}: unaggregated calls shuffled: {below}"
+            )
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     df = reports.ratio_by_group(spark, small_dir)
-    scans = [n for n in _walk(_plan(df)) if "Scan" in n.nodeName() and "ems_calls" in n.toString()]
+    scans = [n for n in _walk(_plan(df)) if _is_calls_scan(n)]
     assert scans
     text = scans[0].toString()
     assert "destination_code" not in text and "received_at" not in text.split("ReadSchema")[-1]
