@@ -22,7 +22,7 @@ from heatcall.plans import reports
 from heatcall.plans.stages import input_fingerprint, run_stages
 from heatcall.plans.study import Study
 from heatcall.sources import extracts, storage, workbooks
-from heatcall.sources.sinks import write_csv, write_parquet
+from heatcall.sources.sinks import append_parquet, write_csv, write_parquet
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -153,11 +153,9 @@ def append_extract(spark: SparkSession, history_path: str, extract: DataFrame) -
         for c in same[1:]:
             cond = cond & c
         rows = rows.join(held, cond, "left_anti")
-    new_rows = rows.checkpoint(eager=True)
-    n = new_rows.count()
-    if n or not storage.is_complete(spark, history_path):
-        new_rows.write.mode("append").parquet(history_path)
-    return n
+    # The history's files are listed when this plan is made, so the files
+    # this append adds are never read back by the same job.
+    return append_parquet(rows, history_path)
 
 
 def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:

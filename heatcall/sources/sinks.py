@@ -26,6 +26,15 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return _observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path))
 
 
+def append_parquet(df: DataFrame, path: str) -> int:
+    """Append ``df`` to the Parquet table at ``path``; returns the rows appended.
+
+    Spark commits the new files at the end of the job, so a failed append
+    leaves only uncommitted temporary files, which readers ignore.
+    """
+    return _observed_write(df, lambda d: d.write.mode("append").parquet(path))
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as headered CSV at a new ``path``, null as ``NA``; returns its rows.
 
