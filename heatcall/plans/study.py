@@ -28,6 +28,7 @@ class Study:
         self.tables = tables
         self.cfg = cfg
         self._saved: dict[str, DataFrame] = {}
+        self._enriched: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> "Study":
@@ -44,14 +45,14 @@ class Study:
     def lists(self) -> Lists:
         return Lists(self.tables.lists, self.tables.lists_rows)
 
-    @property
+    @cached_property
     def calls(self) -> DataFrame:
         """Cleaned calls (see ``cleaning.clean_calls``)."""
         if "calls" in self._saved:
             return self._saved["calls"]
         return cleaning.clean_calls(self.tables.calls, self.lists, self.cfg)
 
-    @property
+    @cached_property
     def readings(self) -> DataFrame:
         """Cleaned readings (see ``cleaning.clean_readings``)."""
         if "readings" in self._saved:
@@ -59,18 +60,20 @@ class Study:
         return cleaning.clean_readings(self.tables.readings, self.cfg)
 
     def enriched(self, mode: str = C.LEGACY) -> DataFrame:
-        """Calls paired with the reading at their snapped time."""
+        """Calls paired with the reading at their snapped time (built once per mode)."""
         if mode == C.LEGACY and "enriched" in self._saved:
             return self._saved["enriched"]
-        return enrich.enrich(
-            self.calls, self.readings, mode, self.tables.readings_rows, self.cfg.broadcast_max_rows
-        )
+        if mode not in self._enriched:
+            self._enriched[mode] = enrich.enrich(
+                self.calls, self.readings, mode, self.tables.readings_rows, self.cfg.broadcast_max_rows
+            )
+        return self._enriched[mode]
 
     def care_enriched(self, mode: str = C.LEGACY) -> DataFrame:
         """Enriched calls with the care-category label."""
         return add_care_category(self.enriched(mode), self.lists)
 
-    @property
+    @cached_property
     def hours(self) -> DataFrame:
         """Hours of exposure per bucket over all cleaned readings."""
         return matrix.hours_per_bucket(self.readings)

@@ -16,6 +16,15 @@ CALLS_TABLE = "ems_calls"
 READINGS_TABLE = "weather_readings"
 LISTS_TABLE = "value_lists"
 
+# Declared schemas: reading with them skips Spark's schema-inference job.
+CALLS_SCHEMA = (
+    "incident_number string, incident_date string, arrived_on_scene_time string, "
+    "primary_impression string, zipcode string, destination_patient_disposition string, "
+    "destination_code string, source_file string, received_at timestamp_ntz"
+)
+READINGS_SCHEMA = "station string, DATE string, TIME string, TEMPERATURE string, report_type string"
+LISTS_SCHEMA = "list_name string, value string, target string, rule_order int"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -65,9 +74,9 @@ def spread_input(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str) -> StudyTables:
     """Read ``ems_calls``, ``weather_readings`` and ``value_lists`` from ``data_dir``."""
-    calls = spark.read.parquet(table_path(data_dir, CALLS_TABLE))
+    calls = spark.read.schema(CALLS_SCHEMA).parquet(table_path(data_dir, CALLS_TABLE))
     return StudyTables(
         calls=spread_input(calls, ["incident_number", "received_at"]),
-        readings=spark.read.parquet(table_path(data_dir, READINGS_TABLE)),
-        lists=spark.read.parquet(table_path(data_dir, LISTS_TABLE)),
+        readings=spark.read.schema(READINGS_SCHEMA).parquet(table_path(data_dir, READINGS_TABLE)),
+        lists=spark.read.schema(LISTS_SCHEMA).parquet(table_path(data_dir, LISTS_TABLE)),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heatcall import config as C
 from heatcall.plans import reports
 from heatcall.plans.study import Study
+from heatcall.sources.tables import StudyTables
 
 SHOWN = C.DEFAULT.matrix_buckets
 
@@ -56,5 +57,6 @@ def test_join_loss_partitions_the_calls(spark, small_dir):
 def test_repartitioning_the_input_changes_nothing(spark, small_dir):
     study = Study.load(spark, small_dir)
     base = sorted((tuple(r) for r in study.matrix([C.GROUP], "ratio").collect()), key=repr)
-    study.tables.calls = study.tables.calls.repartition(13)
-    assert sorted((tuple(r) for r in study.matrix([C.GROUP], "ratio").collect()), key=repr) == base
+    tables = study.tables
+    spread = Study(StudyTables(tables.calls.repartition(13), tables.readings.repartition(5), tables.lists))
+    assert sorted((tuple(r) for r in spread.matrix([C.GROUP], "ratio").collect()), key=repr) == base
