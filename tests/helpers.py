@@ -59,7 +59,7 @@ def calls_df(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, CALL_SCHEMA)
 
 
-def reading(date="2016-07-04", time="10:54", temperature="70.5", station="S1", kind="ROUTINE"):
+def reading(date="2016-07-04", time="10:54", temperature="70.5", station="STN-1", kind="ROUTINE"):
     return (station, date, time, temperature, kind)
 
 

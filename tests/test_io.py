@@ -99,8 +99,8 @@ def _workbook(rows: list[list[str | None]], shared: bool) -> bytes:
 def test_workbooks_decode_in_parallel_by_header_name(spark, scratch):
     header = ["DATE", "TIME", "TEMPERATURE", "station", "report_type"]
     # Made-up readings; the second workbook stores text as shared strings.
-    book_a = [header, ["2016-07-04", "10:54", "70.5", "S1", "ROUTINE"], ["2016-07-04", "11:54", None, "S1", "ROUTINE"]]
-    book_b = [header, ["2017-01-01", "00:54", "M", "S1", "SPECIAL"]]
+    book_a = [header, ["2016-07-04", "10:54", "70.5", "STN-1", "ROUTINE"], ["2016-07-04", "11:54", None, "STN-1", "ROUTINE"]]
+    book_b = [header, ["2017-01-01", "00:54", "M", "STN-1", "SPECIAL"]]
     os.makedirs(f"{scratch}/books")
     with open(f"{scratch}/books/a.xlsx", "wb") as fh:
         fh.write(_workbook(book_a, shared=False))
@@ -108,9 +108,9 @@ def test_workbooks_decode_in_parallel_by_header_name(spark, scratch):
         fh.write(_workbook(book_b, shared=True))
     got = sorted(tuple(r) for r in workbooks.read_workbooks(spark, f"{scratch}/books", C.RAW_READING_COLUMNS).collect())
     assert got == [
-        ("S1", "2016-07-04", "10:54", "70.5", "ROUTINE"),
-        ("S1", "2016-07-04", "11:54", None, "ROUTINE"),
-        ("S1", "2017-01-01", "00:54", "M", "SPECIAL"),
+        ("STN-1", "2016-07-04", "10:54", "70.5", "ROUTINE"),
+        ("STN-1", "2016-07-04", "11:54", None, "ROUTINE"),
+        ("STN-1", "2017-01-01", "00:54", "M", "SPECIAL"),
     ]
 
 
