@@ -14,7 +14,7 @@ from heatcall import config as C
 from heatcall.plans import stages
 from heatcall.sources import extracts, sinks, storage, workbooks
 
-from .helpers import CALL_SCHEMA, call, calls_df
+from .helpers import call, calls_df
 
 
 def test_csv_sink_keeps_nulls_and_empty_strings_apart(spark, scratch):
@@ -118,9 +118,10 @@ def test_stages_resume_and_ignore_partial_writes(spark, small_dir, scratch):
     root = f"{scratch}/stages"
     calls = stages.run_stages(spark, small_dir, root, until="clean_calls")
     first = stages.StageStore(spark, root).finished("clean_calls")
-    # A stopped run left a folder without a commit marker; it must be ignored.
-    os.makedirs(f"{root}/enriched/run-00000000T000000-partial")
-    with open(f"{root}/enriched/run-00000000T000000-partial/part-0.parquet", "w") as fh:
+    # A stopped run left a newer-looking folder without a commit marker; it
+    # must be ignored.
+    os.makedirs(f"{root}/enriched/run-99991231T235959-partial")
+    with open(f"{root}/enriched/run-99991231T235959-partial/part-0.parquet", "w") as fh:
         fh.write("not parquet")
     enriched = stages.run_stages(spark, small_dir, root, until="enriched")
     store = stages.StageStore(spark, root)
@@ -129,4 +130,3 @@ def test_stages_resume_and_ignore_partial_writes(spark, small_dir, scratch):
     again = stages.run_stages(spark, small_dir, root, until="enriched")
     assert again.count() == enriched.count() > 0
     assert calls.count() > 0
-    assert spark.createDataFrame([], CALL_SCHEMA).count() == 0
