@@ -137,17 +137,23 @@ def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = [r["source_file"] for r in calls.select("source_file").distinct().orderBy("source_file").collect()]
     for name in extracts:
         append_extract(spark, history, calls.filter(F.col("source_file") == name))
-    return audit.current_versions(spark.read.parquet(history))
+    return audit.current_versions(spark.read.parquet(history).select(*C.RAW_CALL_COLUMNS))
 
 
 def append_extract(spark: SparkSession, history_path: str, extract: DataFrame) -> int:
     """Append to the history the distinct rows of ``extract`` it does not hold yet.
 
-    Rows compare on every column with nulls equal.  Returns rows appended.
+    Rows compare on every column with nulls equal.  The history is
+    partitioned by ``source_file``, and rows of different extracts always
+    differ in that column, so an extract is compared only with the history
+    partitions of its own extract names: Spark prunes the rest, and the
+    work grows with the extract, not with the history.  Returns rows appended.
     """
     rows = audit.upsert_extract(None, extract)
     if storage.is_complete(spark, history_path):
-        held = spark.read.parquet(history_path)
+        # One name per extract file: a bounded list, not data.
+        names = [r[0] for r in rows.select("source_file").distinct().collect()]
+        held = spark.read.parquet(history_path).filter(F.col("source_file").isin(names))
         same = [rows[c].eqNullSafe(held[c]) for c in C.RAW_CALL_COLUMNS]
         cond = same[0]
         for c in same[1:]:
@@ -155,7 +161,7 @@ def append_extract(spark: SparkSession, history_path: str, extract: DataFrame) -
         rows = rows.join(held, cond, "left_anti")
     # The history's files are listed when this plan is made, so the files
     # this append adds are never read back by the same job.
-    return append_parquet(rows, history_path)
+    return append_parquet(rows, history_path, partition_by=["source_file"])
 
 
 def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -26,13 +26,19 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return _observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path))
 
 
-def append_parquet(df: DataFrame, path: str) -> int:
+def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Append ``df`` to the Parquet table at ``path``; returns the rows appended.
 
     Spark commits the new files at the end of the job, so a failed append
     leaves only uncommitted temporary files, which readers ignore.
     """
-    return _observed_write(df, lambda d: d.write.mode("append").parquet(path))
+    def write(d: DataFrame) -> None:
+        writer = d.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+
+    return _observed_write(df, write)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
