@@ -107,6 +107,8 @@ def test_workbooks_decode_in_parallel_by_header_name(spark, scratch):
     with open(f"{scratch}/books/b.xlsx", "wb") as fh:
         fh.write(_workbook(book_b, shared=True))
     got = sorted(tuple(r) for r in workbooks.read_workbooks(spark, f"{scratch}/books", C.RAW_READING_COLUMNS).collect())
+    chunked = workbooks.read_workbooks(spark, f"{scratch}/books", C.RAW_READING_COLUMNS, chunk_rows=1)
+    assert sorted(tuple(r) for r in chunked.collect()) == got
     assert got == [
         ("STN-1", "2016-07-04", "10:54", "70.5", "ROUTINE"),
         ("STN-1", "2016-07-04", "11:54", None, "ROUTINE"),
