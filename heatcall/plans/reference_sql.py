@@ -393,6 +393,35 @@ UNION ALL SELECT 'all', (SELECT count(DISTINCT bucket) + max(CASE WHEN bucket IS
 STREAM_CALLS_PER_GROUP_BUCKET = STUDY_BASE + """
 SELECT primary_impression_group, bucket, count(*) AS calls FROM enriched GROUP BY ALL
 """
+EXPOSURE_ADJUSTED_SHARE = STUDY_BASE.rstrip() + """,
+cells AS (SELECT primary_impression_group, bucket, count(*) AS calls FROM enriched GROUP BY ALL),
+shares AS (
+    SELECT *, 100.0 * calls / sum(calls) OVER (PARTITION BY primary_impression_group) AS percent_of_label_calls
+    FROM cells
+),
+hour_shares AS (SELECT bucket, hours, 100.0 * hours / sum(hours) OVER () AS percent_of_hours FROM hours)
+SELECT s.primary_impression_group, s.bucket, s.calls, coalesce(h.hours, 0) AS hours,
+    s.percent_of_label_calls, h.percent_of_hours,
+    s.percent_of_label_calls / nullif(h.percent_of_hours, 0) AS adjusted_index
+FROM shares s LEFT JOIN hour_shares h ON s.bucket IS NOT DISTINCT FROM h.bucket
+"""
+STANDARDIZED_RATIO_BY_ZIP = STUDY_BASE.rstrip() + """,
+cells AS (SELECT zipcode, primary_impression_group AS grp, bucket, count(*) AS calls FROM enriched GROUP BY ALL),
+area_bucket AS (SELECT zipcode, bucket, sum(calls) AS n FROM cells GROUP BY ALL),
+group_bucket AS (SELECT grp, bucket, sum(calls) AS n FROM cells GROUP BY ALL),
+rates AS (SELECT grp, bucket, n / sum(n) OVER (PARTITION BY bucket) AS rate FROM group_bucket),
+observed AS (SELECT zipcode, grp, sum(calls) AS observed FROM cells GROUP BY ALL),
+expected AS (
+    SELECT o.zipcode, o.grp, sum(a.n * coalesce(r.rate, 0)) AS expected
+    FROM observed o
+    JOIN area_bucket a ON a.zipcode = o.zipcode
+    LEFT JOIN rates r ON r.grp IS NOT DISTINCT FROM o.grp AND r.bucket IS NOT DISTINCT FROM a.bucket
+    GROUP BY o.zipcode, o.grp
+)
+SELECT o.zipcode, o.grp AS primary_impression_group, CAST(o.observed AS BIGINT) AS observed, e.expected,
+    100.0 * o.observed / nullif(e.expected, 0) AS standardized_ratio
+FROM observed o JOIN expected e ON o.zipcode = e.zipcode AND o.grp IS NOT DISTINCT FROM e.grp
+"""
 RAW_CALLS = "SELECT * FROM ems_calls"
 RAW_READINGS = "SELECT * FROM weather_readings"
 
@@ -449,6 +478,8 @@ BY_QUERY = {
     "export_study_csvs": EXPORT_STUDY_CSVS,
     "resume_study_from_checkpoint": ENRICHED_CALLS,
     "exposure_matrix": RATIO_BY_GROUP,
+    "method_4_unspecified": EXPOSURE_ADJUSTED_SHARE,
+    "method_5_unspecified": STANDARDIZED_RATIO_BY_ZIP,
     "ingest_call_extracts": RAW_CALLS,
     "ingest_weather_workbooks": RAW_READINGS,
     "stream_clean_calls": CLEAN_CALLS,

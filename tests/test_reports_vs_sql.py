@@ -66,6 +66,14 @@ REPORTS = {
     "exposure_matrix": reports.exposure_matrix,
     "export_study_csvs": jobs.export_study_csvs,
     "resume_study_from_checkpoint": jobs.resume_study_from_checkpoint,
+    "exposure_adjusted_share": reports.exposure_adjusted_share,
+    "standardized_ratio_by_zip": reports.standardized_ratio_by_zip,
+}
+
+# Reports whose SQL is listed under another name.
+SQL_FOR = {
+    "exposure_adjusted_share": sql.EXPOSURE_ADJUSTED_SHARE,
+    "standardized_ratio_by_zip": sql.STANDARDIZED_RATIO_BY_ZIP,
 }
 
 # Reports whose row order is part of their result.
@@ -119,7 +127,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_reference_sql(spark, folder, name):
     df = REPORTS[name](spark, folder)
-    rel = _duck(folder).sql(sql.BY_QUERY[name])
+    rel = _duck(folder).sql(SQL_FOR.get(name) or sql.BY_QUERY[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     ordered = name in ORDERED
     got, want = _rows(df.collect(), ordered), _rows(rel.fetchall(), ordered)
