@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from heatcall import config as C
+from heatcall.operators import enrich
 from heatcall.plans import reports
+from heatcall.plans.study import Study
 
 
 def _children(node):
@@ -66,3 +69,20 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert scans
     text = scans[0].toString()
     assert "destination_code" not in text and "received_at" not in text.split("ReadSchema")[-1]
+
+
+def test_readings_are_broadcast_only_within_their_bound(spark, small_dir):
+    study = Study.load(spark, small_dir)
+    bound = study.tables.readings_rows
+    within = enrich.enrich(study.calls, study.readings, C.LEGACY, bound, max_rows=bound)
+    beyond = enrich.enrich(study.calls, study.readings, C.LEGACY, bound, max_rows=bound - 1)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins_within = [n.nodeName() for n in _walk(_plan(within)) if "Join" in n.nodeName()]
+        joins_beyond = [n.nodeName() for n in _walk(_plan(beyond)) if "Join" in n.nodeName()]
+        assert joins_within.count("BroadcastHashJoin") == len(joins_within)
+        assert "SortMergeJoin" in joins_beyond
+        assert beyond.count() == within.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
