@@ -130,13 +130,14 @@ def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every extract into an append-only version history; return current versions.
 
     Each extract appends only the rows the history lacks, so re-running an
-    extract, or running extracts in another order, changes nothing.
+    extract, or running extracts in another order, changes nothing.  All
+    extracts on hand are upserted by one job: each is compared only with its
+    own history partitions, so one pass over the calls does the work of one
+    upsert per extract without reading the calls once per extract.
     """
     calls = Study.load(spark, data_dir).tables.calls
     history = f"{new_run(spark, 'amendments', data_dir)}/history"
-    extracts = [r["source_file"] for r in calls.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in extracts:
-        append_extract(spark, history, calls.filter(F.col("source_file") == name))
+    append_extract(spark, history, calls)
     return audit.current_versions(spark.read.parquet(history).select(*C.RAW_CALL_COLUMNS))
 
 
