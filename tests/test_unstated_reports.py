@@ -79,3 +79,61 @@ def test_hourly_stream_closes_hours_and_sets_late_records_aside(spark, scratch):
     assert closed[pd.Timestamp(datetime(2016, 7, 4, 10))] == 2
     assert closed[pd.Timestamp(datetime(2016, 7, 4, 13))] == 1
     assert closed[pd.Timestamp(datetime(2016, 7, 4, 14))] == 1
+
+
+def _replay_hourly(batches, lateness_hours):
+    """Plain-Python replay of the hourly stream: closed counts and late ids.
+
+    Batch n sees the watermark left by batches before it (latest arrival
+    minus the lateness); a record is late when its hour ended at or before
+    that watermark; an hour closes in the first batch whose watermark lies
+    past its end, and a final batch without data closes what the last
+    watermark allows.
+    """
+    watermark, latest = None, None
+    open_counts, closed, late = {}, {}, []
+
+    def close():
+        for hour in sorted(open_counts):
+            if watermark is not None and hour + pd.Timedelta(hours=1) < watermark:
+                closed[hour] = open_counts.pop(hour)
+
+    for rows in batches:
+        for number, arrival in rows:
+            hour = arrival.floor("h")
+            if watermark is not None and hour + pd.Timedelta(hours=1) <= watermark:
+                late.append(number)
+            else:
+                open_counts[hour] = open_counts.get(hour, 0) + 1
+        close()
+        latest = max([latest] + [a for _, a in rows] if latest is not None else [a for _, a in rows])
+        watermark = latest - pd.Timedelta(hours=lateness_hours)
+    close()
+    return closed, sorted(late)
+
+
+def test_hourly_stream_matches_a_plain_replay(spark, scratch):
+    # Made-up arrivals over two days.  Batch 3 brings a late record for the
+    # 14:00 hour in the very batch whose watermark passes that hour's end,
+    # and the hour still closes with its one on-time call.
+    batches = [
+        [("a", "7/4/16", "10:05:00"), ("b", "7/4/16", "10:30:00"), ("c", "7/4/16", "14:00:00")],
+        [("d", "7/4/16", "10:40:00"), ("g", "7/4/16", "11:50:00"), ("e", "7/4/16", "13:10:00"), ("f", "7/4/16", "18:30:00")],
+        [("h", "7/4/16", "14:20:00"), ("i", "7/4/16", "15:30:00"), ("j", "7/4/16", "20:00:00"), ("k", "7/4/16", "20:10:00")],
+        [("l", "7/5/16", "01:15:00"), ("m", "7/4/16", "23:59:59"), ("n", "7/4/16", "19:00:00"), ("o", "7/5/16", "04:00:00")],
+        [("p", "7/5/16", "09:00:00"), ("q", "7/5/16", "00:30:00"), ("r", "7/5/16", "08:10:00")],
+    ]
+    for i, rows in enumerate(batches):
+        data = [call(number=n, date=d, time=t) for n, d, t in rows]
+        calls_df(spark, data).coalesce(1).write.parquet(f"{scratch}/src/{i}")
+        time.sleep(1.1)
+    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck")
+    got = streams.read_hourly(spark, f"{scratch}/out").toPandas()
+
+    timed = [[(n, pd.Timestamp(datetime.strptime(f"{d} {t}", "%m/%d/%y %H:%M:%S"))) for n, d, t in rows] for rows in batches]
+    want_closed, want_late = _replay_hourly(timed, 2)
+    got_closed = {pd.Timestamp(r.arrival_hour): r.calls for r in got[got.status == "closed"].itertuples()}
+    assert got_closed == want_closed
+    assert sorted(got[got.status == "late"].incident_number) == want_late
+    assert want_closed[pd.Timestamp(datetime(2016, 7, 4, 14))] == 1
+    assert "h" in want_late
