@@ -103,8 +103,10 @@ class StudyConfig:
     switch_minute: int = 24
     # Reading rows whose degree equals one of these are sensor faults.
     invalid_degrees: tuple[int, ...] = (1,)
-    # A readings table is broadcast to the calls only below this many rows.
-    broadcast_max_rows: int = 5_000_000
+    # A readings table is broadcast to the calls only up to this many rows:
+    # about 114 station-years of hourly readings, some 64 MB once hashed
+    # (a timestamp key plus degree and bucket, about 64 bytes a row).
+    broadcast_max_rows: int = 1_000_000
 
     @property
     def matrix_buckets(self) -> list[str]:
