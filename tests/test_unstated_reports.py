@@ -106,7 +106,8 @@ def _replay_hourly(batches, lateness_hours):
             else:
                 open_counts[hour] = open_counts.get(hour, 0) + 1
         close()
-        latest = max([latest] + [a for _, a in rows] if latest is not None else [a for _, a in rows])
+        arrivals = [a for _, a in rows] + ([latest] if latest is not None else [])
+        latest = max(arrivals)
         watermark = latest - pd.Timedelta(hours=lateness_hours)
     close()
     return closed, sorted(late)
