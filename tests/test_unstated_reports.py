@@ -138,3 +138,21 @@ def test_hourly_stream_matches_a_plain_replay(spark, scratch):
     assert sorted(got[got.status == "late"].incident_number) == want_late
     assert want_closed[pd.Timestamp(datetime(2016, 7, 4, 14))] == 1
     assert "h" in want_late
+
+
+def test_hourly_stream_splits_copies_and_adds_their_shares(spark, scratch):
+    # Made-up arrivals: forty copies of one record in the 10:00 hour.
+    batches = [
+        [call(number="same", time="10:05:00")] * 40 + [call(number="x", time="14:00:00")],
+        [call(number="y", time="18:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        calls_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/src/{i}")
+        time.sleep(1.1)
+    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck", spread=8)
+    partial = spark.read.parquet(f"{scratch}/out").filter("status = 'closed'").toPandas()
+    assert len(partial[partial.hour_start == partial.hour_start.min()]) > 1
+    got = streams.read_hourly(spark, f"{scratch}/out").toPandas()
+    closed = {r.arrival_hour: r.calls for r in got[got.status == "closed"].itertuples()}
+    assert closed[pd.Timestamp(datetime(2016, 7, 4, 10))] == 40
+    assert len(got[got.status == "closed"]) == len(closed)
