@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcall.llm import curriculum, exact_copies, quality_classifier, quality_rules
+from heatcall.llm import curriculum, exact_copies, licences, quality_classifier, quality_rules, secrets
 from heatcall.llm.words import WORD_PATTERN
 from heatcall.sources.tables import table_path
 
@@ -50,3 +50,16 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = curriculum.plan_mixture(docs, F.coalesce("size", F.lit(0)))
     first_use = F.get("positions", F.lit(0))
     return plan.orderBy(first_use, "row.doc_id").select("row.doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document states, and where."""
+    found = licences.find_licences()("text").alias("found")
+    return read(spark, data_dir, "documents").select("doc_id", found).select("doc_id", "found.*")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and spans of the secrets in each document."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents"))
+    counts = [secrets.count_kind("known", kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(secrets.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(secrets.written("known"), 256).alias("base_sha256"), secrets.written("secrets").alias("spans"))
