@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcall.llm import curriculum, exact_copies, licences, quality_classifier, quality_rules, secrets
+from heatcall.llm import class_lm, credentials, curriculum, exact_copies, licences, near_copies, packing, quality_classifier, quality_rules
 from heatcall.llm.words import WORD_PATTERN
 from heatcall.sources.tables import table_path
 
@@ -19,15 +21,23 @@ def id_remainder(divisor: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
+    """A quality classifier fitted on the labelled documents outside fold 1 of 3."""
+    known = labels.filter(id_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
+    return quality_classifier.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def number_of_words() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality.
 
     The classifier learns from labelled documents outside fold 1 of 3.
     """
     docs = read(spark, data_dir, "documents")
-    labels = read(spark, data_dir, "labels").filter(id_remainder(3) != 1)
-    model = quality_classifier.fit(docs.join(labels.withColumnRenamed("quality", "label"), "doc_id").select("text", "label"))
-    score = quality_classifier.quality_score(model)
+    score = quality_classifier.quality_score(fit_quality(docs, read(spark, data_dir, "labels")))
     return docs.select("doc_id", (id_remainder(3) == 1).alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
@@ -46,8 +56,8 @@ def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a training mixture uses, in order of first use."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD_PATTERN)).alias("size"))
-    plan = curriculum.plan_mixture(docs, F.coalesce("size", F.lit(0)))
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", number_of_words().alias("size"))
+    plan = curriculum.plan_mixture(docs, F.col("size"))
     first_use = F.get("positions", F.lit(0))
     return plan.orderBy(first_use, "row.doc_id").select("row.doc_id", "size", "source_size", "target", "taken", "positions")
 
@@ -60,6 +70,31 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and spans of the secrets in each document."""
-    found = secrets.find_secrets(read(spark, data_dir, "documents"))
-    counts = [secrets.count_kind("known", kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(secrets.PATTERNS)]
-    return found.select("doc_id", *counts, F.sha2(secrets.written("known"), 256).alias("base_sha256"), secrets.written("secrets").alias("spans"))
+    found = credentials.find_secrets(read(spark, data_dir, "documents"))
+    counts = [credentials.count_kind("known", kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(credentials.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(credentials.written("known"), 256).alias("base_sha256"), credentials.written("secrets").alias("spans"))
+
+
+def ranks_file() -> str:
+    """The vocabulary's file of ranks in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of every piece of every document."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), ranks_file())
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a class-based language model finds each document.
+
+    It learns from the documents outside fold 0 of 10.
+    """
+    docs = read(spark, data_dir, "documents")
+    scores = class_lm.score(docs, *class_lm.fit(docs.filter(id_remainder(10) != 0)))
+    return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), *scores.columns[1:])
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_copies.find_near_copies(read(spark, data_dir, "documents"))
