@@ -16,9 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unpadded month/day/two-digit year and hour:minute:second, nothing else.
-ARRIVAL_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+ARRIVAL_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])\z"
 # Year-month-day, months and days possibly unpadded.
-READING_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+READING_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Hour and minute at the start of the time text; anything after is ignored.
 READING_CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})"
 

@@ -22,11 +22,15 @@ _RT = "_reading_time"
 # this has a seconds part, so it never matches a reading.  With it the join
 # key cannot be null, and Catalyst adds no not-null filter for it, a filter
 # it would otherwise push into the scan with the whole time parser inlined.
+# Whole minutes are added to it, different ones for different calls, so that a
+# shuffle join does not send all calls without a key to one task.
 _NO_KEY = "0001-01-01 00:00:01"
+_NO_KEY_MINUTES = 100_000
 
 
 def _call_key(key: str):
-    return F.coalesce(F.col(key), F.lit(_NO_KEY).cast("timestamp_ntz"))
+    minutes = F.pmod(F.xxhash64(C.IMPRESSION, "zipcode"), F.lit(_NO_KEY_MINUTES)).cast("int")
+    return F.coalesce(F.col(key), F.lit(_NO_KEY).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes))
 
 
 def _reading_side(readings: DataFrame, row_bound: int, max_rows: int) -> DataFrame:

@@ -45,6 +45,7 @@ def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, "calls", data_dir)
     table = save_table(spark, Study.load(spark, data_dir).calls, f"{run}/clean")
     write_csv(table, f"{run}/clean_csv")
+    storage.mark_complete(spark, run)
     return table
 
 
@@ -52,20 +53,28 @@ def quarantine_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unusable raw calls with their reason and save them beside the cleaned calls."""
     study = Study.load(spark, data_dir)
     run = new_run(spark, "calls", data_dir)
-    return save_table(spark, cleaning.quarantine_calls(study.tables.calls, study.lists), f"{run}/quarantine")
+    write_parquet(study.calls, f"{run}/clean")
+    table = save_table(spark, cleaning.quarantine_calls(study.tables.calls, study.lists), f"{run}/quarantine")
+    storage.mark_complete(spark, run)
+    return table
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the station readings and save them as Parquet."""
     run = new_run(spark, "readings", data_dir)
-    return save_table(spark, Study.load(spark, data_dir).readings, f"{run}/clean")
+    table = save_table(spark, Study.load(spark, data_dir).readings, f"{run}/clean")
+    storage.mark_complete(spark, run)
+    return table
 
 
 def quarantine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List unusable raw readings with their reason and save them beside the cleaned readings."""
     study = Study.load(spark, data_dir)
     run = new_run(spark, "readings", data_dir)
-    return save_table(spark, cleaning.quarantine_readings(study.tables.readings), f"{run}/quarantine")
+    write_parquet(study.readings, f"{run}/clean")
+    table = save_table(spark, cleaning.quarantine_readings(study.tables.readings), f"{run}/quarantine")
+    storage.mark_complete(spark, run)
+    return table
 
 
 def enrich_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +82,25 @@ def enrich_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, "enriched", data_dir)
     table = save_table(spark, Study.load(spark, data_dir).enriched(C.LEGACY), f"{run}/enriched")
     write_csv(table, f"{run}/enriched_csv")
+    storage.mark_complete(spark, run)
     return table
 
 
 def calls_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched calls per bucket, exported as the CSV ``all``."""
     result = reports.calls_per_bucket(spark, data_dir).checkpoint(eager=True)
-    write_csv(result, f"{new_run(spark, 'exports', data_dir)}/all")
+    run = new_run(spark, "bucket_counts", data_dir)
+    write_csv(result, f"{run}/all")
+    storage.mark_complete(spark, run)
     return result
 
 
 def condition_counts_by_bucket(spark: SparkSession, data_dir: str, group: str = reports.ASTHMA) -> DataFrame:
     """One group's calls per bucket, exported as a CSV named after the group."""
     result = reports.condition_counts_by_bucket(spark, data_dir, group).checkpoint(eager=True)
-    write_csv(result, f"{new_run(spark, 'exports', data_dir)}/{storage.slug(group)}")
+    run = new_run(spark, f"bucket_counts_{storage.slug(group)}", data_dir)
+    write_csv(result, f"{run}/{storage.slug(group)}")
+    storage.mark_complete(spark, run)
     return result
 
 
@@ -108,6 +122,7 @@ def export_study_csvs(spark: SparkSession, data_dir: str, group: str = reports.A
         (storage.slug(group), write_csv(summaries.condition_counts_by_bucket(enriched, group), f"{run}/{storage.slug(group)}")),
         ("all", write_csv(summaries.calls_by_bucket(enriched), f"{run}/all")),
     ]
+    storage.mark_complete(spark, run)
     return spark.createDataFrame(written, "file string, rows bigint")
 
 

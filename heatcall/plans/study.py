@@ -90,6 +90,11 @@ class Study:
         """A bucket matrix of ``measure`` by label ``keys``; see ``operators.matrix``."""
         if shown is None:
             shown = self.cfg.matrix_buckets
-        rows = self.enriched(mode) if enriched is None else enriched
+        if enriched is not None:
+            rows = enriched
+        elif C.CARE_CATEGORY_COL in keys:
+            rows = self.care_enriched(mode)
+        else:
+            rows = self.enriched(mode)
         cells = matrix.cell_counts(rows, keys)
         return matrix.bucket_matrix(cells, self.hours, keys, measure, shown, labels)

@@ -41,30 +41,34 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     return _observed_write(df, write)
 
 
+# Both sides of a CSV file: quotes are doubled, spaces kept, times exact to the microsecond.
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": CSV_NULL,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as headered CSV at a new ``path``, null as ``NA``; returns its rows.
 
-    Empty strings are written as ``""`` so that reading back with
-    ``read_csv`` keeps them apart from nulls.
+    Empty strings are written as ``""``, so ``read_csv`` gives back every value
+    as it was.  A text that equals the null token could not be told from null
+    again: it fails the job.
     """
-    def write(d: DataFrame) -> None:
-        (
-            d.write.mode("errorifexists")
-            .option("header", True)
-            .option("nullValue", CSV_NULL)
-            .option("emptyValue", '""')
-            .csv(path)
-        )
-
-    return _observed_write(df, write)
+    texts = [F.col(f"`{name}`") for name, kind in df.dtypes if kind == "string"]
+    clashes = F.count_if(F.exists(F.array(*texts), lambda v: v.eqNullSafe(CSV_NULL)) if texts else F.lit(False))
+    obs = Observation()
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), clashes.alias("clashes"))
+    observed.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    if obs.get["clashes"]:
+        raise ValueError(f"{obs.get['clashes']} rows of {path} hold the text {CSV_NULL!r}, which stands for null")
+    return int(obs.get["rows"])
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
     """Read a CSV written by ``write_csv`` back with the given schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", CSV_NULL)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", "").option("multiLine", "true").csv(path)

@@ -64,6 +64,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a run complete, once all its outputs have committed."""
+    fs, hpath = _hadoop_path(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
+    fs.create(hpath, False).close()
+
+
 def latest_complete_run(spark: SparkSession, parent: str) -> str | None:
     """Path of the newest committed ``run-*`` folder under ``parent``, if any."""
     runs = [d for d in list_dirs(spark, parent) if d.startswith("run-")]

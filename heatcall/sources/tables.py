@@ -52,33 +52,11 @@ class StudyTables:
         return self.lists.count()
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when its files give fewer partitions.
-
-    A large table arrives as many files and row groups and is left alone.  A
-    table stored as one or two unsplittable row groups would otherwise be
-    parsed by one task.  Rows are dealt round-robin, so no value, however
-    common, and no group of identical rows lands on one task; Spark sorts
-    each input partition before dealing, so a retried task sees the same
-    rows.  Column pruning and filters still reach the scan below the
-    exchange.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    if partitions >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def load_tables(spark: SparkSession, data_dir: str) -> StudyTables:
     """Read ``ems_calls``, ``weather_readings`` and ``value_lists`` from ``data_dir``."""
     calls = spark.read.schema(CALLS_SCHEMA).parquet(table_path(data_dir, CALLS_TABLE))
     return StudyTables(
-        calls=spread_input(calls),
+        calls=calls,
         readings=spark.read.schema(READINGS_SCHEMA).parquet(table_path(data_dir, READINGS_TABLE)),
         lists=spark.read.schema(LISTS_SCHEMA).parquet(table_path(data_dir, LISTS_TABLE)),
     )

@@ -80,3 +80,11 @@ def test_zip_digits_are_not_truncated(spark):
 def test_interval_bins_close_on_the_right(spark):
     got = _one(spark, [(60,), (65,), (70,), (71,), (80,), (81,)], "d int", interval_bin(F.col("d"), F.lit(60)))
     assert got == ["[60,70]", "[60,70]", "[60,70]", "(70,80]", "(70,80]", "(80,90]"]
+
+
+def test_patterns_end_where_the_text_ends(spark):
+    from heatcall.functions import is_plain_decimal, parse_arrival
+
+    df = spark.createDataFrame([("7/4/16", "10:30:59", "70"), ("7/4/16", "10:30:60", "70\n"), ("7/4/16", "10:30:00\n", "7x")], "d string, t string, n string")
+    got = [tuple(r) for r in df.select(parse_arrival(df.d, df.t).isNotNull(), is_plain_decimal(df.n)).collect()]
+    assert got == [(True, True), (False, False), (False, False)]

@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 
 from heatcall import config as C
-from heatcall.plans import stages
+from heatcall.plans import jobs, stages
 from heatcall.sources import extracts, sinks, storage, workbooks
 
 from .helpers import call, calls_df
@@ -132,3 +132,41 @@ def test_stages_resume_and_ignore_partial_writes(spark, small_dir, scratch):
     again = stages.run_stages(spark, small_dir, root, until="enriched")
     assert again.count() == enriched.count() > 0
     assert calls.count() > 0
+
+
+def test_csv_exports_read_back_as_they_were(spark, scratch):
+    # Made-up texts that a careless CSV writer would change.
+    texts = [" padded ", 'say "hi"', "back\\slash", 'ends in \\"', "two\nlines", "a,b", "", None, '""', "'"]
+    received = datetime(2016, 7, 4, 12, 0, 0, 123456)
+    df = calls_df(spark, [call(number=f"I{i}", impression=text, received=received) for i, text in enumerate(texts)])
+    sinks.write_csv(df, f"{scratch}/exact")
+    back = sinks.read_csv(spark, f"{scratch}/exact", df.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_csv_exports_refuse_a_text_that_stands_for_null(spark, scratch):
+    with pytest.raises(ValueError, match="stands for null"):
+        sinks.write_csv(calls_df(spark, [call(impression="NA")]), f"{scratch}/clash")
+
+
+def test_plain_extracts_need_only_the_agency_columns(spark, scratch):
+    headers = ["Incident Number", "Incident Date", "Times - Arrived on Scene Time", "Primary Impression",
+               "Incident Postal Code (E8.15)", "Destination Patient Disposition (E20.10)", "Destination Code (E20.2)"]
+    os.makedirs(f"{scratch}/plain")
+    # Made-up calls; the second file has a column more.
+    row = ["I1", "7/4/16", "10:30:00", 'Fall, "slip" off', "21201", "Transported", "4"]
+    _write_extract(f"{scratch}/plain/a.csv", headers, [row])
+    _write_extract(f"{scratch}/plain/b.csv", [*headers, "Unit"], [[*row, "M7"]])
+    got = extracts.read_call_extracts(spark, extracts.list_extracts(spark, f"{scratch}/plain")).orderBy("source_file").collect()
+    assert [tuple(r)[:7] for r in got] == [tuple(row)] * 2
+    assert [r.source_file for r in got] == ["a.csv", "b.csv"] and all(r.received_at for r in got)
+    assert [r.unit for r in got] == [None, "M7"]
+
+
+def test_readers_find_the_newest_complete_run(spark, small_dir):
+    jobs.calls_per_bucket(spark, small_dir)
+    jobs.calls_per_bucket(spark, small_dir)
+    root = jobs.job_root(spark, "bucket_counts", small_dir)
+    newest = sorted(storage.list_dirs(spark, root))[-1]
+    sinks.write_parquet(spark.range(1), f"{root}/run-99991231T235959-stopped/all")
+    assert storage.latest_complete_run(spark, root).endswith(newest)

@@ -85,3 +85,11 @@ def test_interval_bins_with_strict_and_lenient_sums(spark):
         ("(70,80]", None, 2, 10, 20.0),
         ("(80,90]", 1, 1, 3, 33.33),
     ]
+
+
+def test_the_general_matrix_takes_the_care_category(spark, small_dir):
+    from heatcall import config as C
+    from heatcall.plans import reports
+
+    got = reports.exposure_matrix(spark, small_dir, keys=(C.CARE_CATEGORY_COL,))
+    assert got.columns[0] == C.CARE_CATEGORY_COL and got.count() > 0

@@ -54,13 +54,15 @@ def test_calls_are_aggregated_before_any_shuffle(spark, small_dir, name):
     assert "SortMergeJoin" not in names and "BroadcastNestedLoopJoin" not in names
     assert not any("Python" in n or "ArrowEval" in n for n in names)
     for node in _walk(plan):
-        if node.nodeName() == "Exchange" and _raw_path(_children(node)[0]):
-            # Only the hash spread of a single-file input may move raw calls:
-            # the filtered, pruned scan directly below it, nothing else.
-            below = [n.nodeName() for n in _walk(_children(node)[0])]
-            assert all(n in ("Filter", "Project", "ColumnarToRow") or "Scan" in n for n in below), (
-                f"{name}: unaggregated calls shuffled: {below}"
-            )
+        if node.nodeName() == "Exchange":
+            assert not _raw_path(_children(node)[0]), f"{name}: unaggregated calls shuffled"
+
+
+def test_calls_without_a_time_are_spread_over_join_keys(spark):
+    # Made-up calls without a time, of different kinds.
+    calls = spark.createDataFrame([(None, f"kind {i}", "21201") for i in range(50)], "temp_time_legacy timestamp_ntz, primary_impression string, zipcode string")
+    keys = [r[0] for r in calls.select(enrich._call_key("temp_time_legacy")).collect()]
+    assert len(set(keys)) > 40 and all(k.second == 1 for k in keys)
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
