@@ -30,6 +30,7 @@ RANDOM = "random"
 RUN = "[A-Za-z0-9+/_=-]{16,}"
 CHARACTERS = 66
 SMOOTHING = 0.5
+BACKOFF = 5.0
 # Natural logarithm of how much likelier a run must be as a secret.
 LEAST_RATIO = math.log(1000)
 
@@ -84,11 +85,18 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
     for row in pairs.filter("pair between 0 and 16383").groupBy("secret", "pair").count().collect():
         counts[row["secret"]][row["pair"]] = row["count"]
+    # The runs to be scored are among the ordinary samples; none may vouch for itself.
+    counts[False] = {pair: n - 1 for pair, n in counts[False].items()}
     ratios = [0.0] * 128**2
     for secret, seen in counts.items():
-        totals = [sum(seen.get(a * 128 + b, 0) for b in range(128)) for a in range(128)]
+        after, common = [0] * 128, [SMOOTHING] * 128
+        for pair, n in seen.items():
+            after[pair // 128] += n
+            common[pair % 128] += n
+        total = sum(after) + SMOOTHING * CHARACTERS
         for pair in range(128**2):
-            chance = (seen.get(pair, 0) + SMOOTHING) / (totals[pair // 128] + SMOOTHING * CHARACTERS)
+            # Transitions seen seldom fall back on how common the second character is.
+            chance = (seen.get(pair, 0) + BACKOFF * common[pair % 128] / total) / (after[pair // 128] + BACKOFF)
             ratios[pair] += math.log(chance) if secret else -math.log(chance)
     return ratios
 
