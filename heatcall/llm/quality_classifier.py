@@ -32,6 +32,7 @@ NONZEROS = 4
 REACH = 3
 HIDDEN = 16
 RARE = "\trare"
+WORDS_AT_ONCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +50,7 @@ class QualityModel:
         """Probability of label 1 for each text."""
         codes, counts = unit_codes(texts, self.units)
         # The mean is linear, so the first layer can be applied to units beforehand.
-        sums = sums_by_text(self.projected[codes[:, 0]] + self.projected[codes[:, 1]], counts)
-        hidden = np.tanh(sums / np.maximum(2 * counts, 1)[:, None] + self.hidden_bias)
+        hidden = np.tanh(pooled(self.projected, codes, counts) + self.hidden_bias)
         return sigmoid((hidden @ self.output + self.output_bias) / self.temperature)
 
 
@@ -80,6 +80,20 @@ def unit_codes(texts: pa.Array, units: pa.Array) -> tuple[np.ndarray, np.ndarray
     return table[coded.indices.to_numpy()], counts
 
 
+def pooled(vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Mean of the unit vectors of each text, a part of the texts at a time."""
+    sums = np.zeros((len(counts), vectors.shape[1]))
+    ends = np.cumsum(counts)
+    start = 0
+    while start < len(counts):
+        first = ends[start] - counts[start]
+        stop = max(start + 1, int(np.searchsorted(ends, first + WORDS_AT_ONCE, "right")))
+        part = codes[first : ends[stop - 1]]
+        sums[start:stop] = sums_by_text(vectors[part[:, 0]] + vectors[part[:, 1]], counts[start:stop])
+        start = stop
+    return sums / np.maximum(2 * counts, 1)[:, None]
+
+
 def frequent_units(texts: pa.Array) -> pa.Array:
     """The units seen ``MIN_COUNT`` times or more, the most frequent first, then the rare one."""
     words, _ = split_words(texts)
@@ -150,7 +164,7 @@ def fit_sample(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> QualityMod
     units = frequent_units(texts)
     codes, counts = unit_codes(texts, units)
     vectors = context_vectors(codes, len(units), rng)
-    x = sums_by_text(vectors[codes[:, 0]] + vectors[codes[:, 1]], counts) / np.maximum(2 * counts, 1)[:, None]
+    x = pooled(vectors, codes, counts)
     held = rng.random(len(x)) < 0.2
     if len(np.unique(labels[~held])) < 2:
         held[:] = False
