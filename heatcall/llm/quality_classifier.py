@@ -32,7 +32,7 @@ NONZEROS = 4
 REACH = 3
 HIDDEN = 16
 RARE = "\trare"
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def unit_codes(texts: pa.Array, units: pa.Array) -> tuple[np.ndarray, np.ndarray
         [pc.fill_null(pc.index_in(u, units), len(units) - 1).to_numpy(zero_copy_only=False) for u in word_units(coded.dictionary)],
         axis=1,
     )
-    return table[coded.indices.to_numpy()], counts
+    return table.astype(np.int32)[coded.indices.to_numpy()], counts
 
 
 def pooled(vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -96,9 +96,10 @@ def pooled(vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray) -> np.nda
 
 def frequent_units(texts: pa.Array) -> pa.Array:
     """The units seen ``MIN_COUNT`` times or more, the most frequent first, then the rare one."""
-    words, _ = split_words(texts)
-    seen = pa.concat_arrays(list(word_units(words))).value_counts()
-    kept = sorted((-c, u) for u, c in zip(seen.field(0).to_pylist(), seen.field(1).to_pylist()) if c >= MIN_COUNT)
+    words = split_words(texts)[0].value_counts()
+    units = pa.table({"unit": pa.concat_arrays(list(word_units(words.field(0)))), "n": pa.concat_arrays([words.field(1)] * 2)})
+    seen = units.group_by("unit").aggregate([("n", "sum")]).filter(pc.field("n_sum") >= MIN_COUNT)
+    kept = sorted((-c, u) for u, c in zip(seen["unit"].to_pylist(), seen["n_sum"].to_pylist()))
     return pa.array([u for _, u in kept[:MAX_UNITS]] + [RARE], pa.string())
 
 
@@ -108,10 +109,12 @@ def context_vectors(codes: np.ndarray, n_units: int, rng: np.random.Generator) -
     places = rng.integers(0, DIMENSIONS, (n_units, NONZEROS))
     signs = rng.choice([-1.0, 1.0], (n_units, NONZEROS))
     total = np.zeros(n_units * DIMENSIONS)
-    for step in range(1, REACH + 1):
-        for centre, other in ((flat[step:], flat[:-step]), (flat[:-step], flat[step:])):
-            for k in range(NONZEROS):
-                total += np.bincount(centre * DIMENSIONS + places[other, k], signs[other, k], len(total))
+    for start in range(0, len(flat), 25 * WORDS_AT_ONCE):
+        part = flat[start : start + 25 * WORDS_AT_ONCE]
+        for step in range(1, REACH + 1):
+            for centre, other in ((part[step:], part[:-step]), (part[:-step], part[step:])):
+                for k in range(NONZEROS):
+                    total += np.bincount(centre * DIMENSIONS + places[other, k], signs[other, k], len(total))
     vectors = total.reshape(n_units, DIMENSIONS)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     # Most contexts share the commonest units; what is left tells units apart.
@@ -153,7 +156,9 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> Q
     """
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
     rows = known.orderBy(F.xxhash64("text", "label")).limit(sample_rows).toArrow()
-    return fit_sample(pa.array(rows["text"].to_pylist(), pa.string()), rows["label"].to_numpy(), seed)
+    model = fit_sample(rows["text"].combine_chunks().cast(pa.string()), rows["label"].to_numpy(), seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def fit_sample(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> QualityModel:
