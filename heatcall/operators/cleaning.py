@@ -83,17 +83,21 @@ def annotate_calls(raw: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) ->
     return df.withColumns({"reason": reason, "usable": usable}).drop("_excluded", "_in_study")
 
 
-def finish_calls(annotated: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Cleaned calls from annotated ones: keys, labels and the output columns."""
-    kept = annotated.filter(F.col("usable"))
-    keyed = kept.withColumns(
+def label_calls(annotated: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Annotated calls plus their reading-time keys, condition group and category."""
+    keyed = annotated.withColumns(
         {
-            "zipcode": F.col("zip_digits"),
             "temp_time_legacy": snap_legacy(F.col("arrive_time"), cfg.reading_minute, cfg.switch_minute),
             "temp_time_nearest": snap_nearest(F.col("arrive_time"), cfg.reading_minute, cfg.switch_minute),
         }
     )
-    return add_group_and_category(keyed, lists).select(*C.CLEAN_CALL_COLUMNS)
+    return add_group_and_category(keyed, lists)
+
+
+def finish_calls(annotated: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Cleaned calls from annotated ones: keys, labels and the output columns."""
+    labelled = label_calls(annotated.filter(F.col("usable")), lists, cfg)
+    return labelled.withColumn("zipcode", F.col("zip_digits")).select(*C.CLEAN_CALL_COLUMNS)
 
 
 def clean_calls(raw: DataFrame, lists: Lists, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -71,7 +71,7 @@ def test_hourly_stream_closes_hours_and_sets_late_records_aside(spark, scratch):
     for i, rows in enumerate(batches):
         calls_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/src/{i}")
         time.sleep(1.1)
-    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck")
+    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
     got = streams.read_hourly(spark, f"{scratch}/out").toPandas()
     closed = {r.arrival_hour: r.calls for r in got[got.status == "closed"].itertuples()}
     late = sorted(got[got.status == "late"].incident_number)
@@ -85,32 +85,21 @@ def _replay_hourly(batches, lateness_hours):
     """Plain-Python replay of the hourly stream: closed counts and late ids.
 
     Batch n sees the watermark left by batches before it (latest arrival
-    minus the lateness); a record is late when its hour ended at or before
-    that watermark; an hour closes in the first batch whose watermark lies
-    past its end, and a final batch without data closes what the last
-    watermark allows.
+    minus the lateness).  A record is late when its hour ended by then; the
+    last watermark closes hours by the same comparison.
     """
-    watermark, latest = None, None
-    open_counts, closed, late = {}, {}, []
+    arrivals, counts, late = [], {}, []
 
-    def close():
-        for hour in sorted(open_counts):
-            if watermark is not None and hour + pd.Timedelta(hours=1) < watermark:
-                closed[hour] = open_counts.pop(hour)
+    def ended(hour):
+        return bool(arrivals) and hour + pd.Timedelta(hours=1) <= max(arrivals) - pd.Timedelta(hours=lateness_hours)
 
     for rows in batches:
-        for number, arrival in rows:
-            hour = arrival.floor("h")
-            if watermark is not None and hour + pd.Timedelta(hours=1) <= watermark:
-                late.append(number)
-            else:
-                open_counts[hour] = open_counts.get(hour, 0) + 1
-        close()
-        arrivals = [a for _, a in rows] + ([latest] if latest is not None else [])
-        latest = max(arrivals)
-        watermark = latest - pd.Timedelta(hours=lateness_hours)
-    close()
-    return closed, sorted(late)
+        hours = [(number, arrival.floor("h")) for number, arrival in rows]
+        late += [number for number, hour in hours if ended(hour)]
+        for _, hour in [pair for pair in hours if not ended(pair[1])]:
+            counts[hour] = counts.get(hour, 0) + 1
+        arrivals += [arrival for _, arrival in rows]
+    return {hour: n for hour, n in counts.items() if ended(hour)}, sorted(late)
 
 
 def test_hourly_stream_matches_a_plain_replay(spark, scratch):
@@ -128,7 +117,7 @@ def test_hourly_stream_matches_a_plain_replay(spark, scratch):
         data = [call(number=n, date=d, time=t) for n, d, t in rows]
         calls_df(spark, data).coalesce(1).write.parquet(f"{scratch}/src/{i}")
         time.sleep(1.1)
-    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck")
+    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
     got = streams.read_hourly(spark, f"{scratch}/out").toPandas()
 
     timed = [[(n, pd.Timestamp(datetime.strptime(f"{d} {t}", "%m/%d/%y %H:%M:%S"))) for n, d, t in rows] for rows in batches]
@@ -140,19 +129,17 @@ def test_hourly_stream_matches_a_plain_replay(spark, scratch):
     assert "h" in want_late
 
 
-def test_hourly_stream_splits_copies_and_adds_their_shares(spark, scratch):
-    # Made-up arrivals: forty copies of one record in the 10:00 hour.
+def test_hourly_stream_at_the_watermark_and_after_a_restart(spark, scratch):
+    # Made-up arrivals: 13:00 less two hours is exactly the end of the 10:00 hour,
+    # so that hour is closed and the copies that follow are late.
     batches = [
-        [call(number="same", time="10:05:00")] * 40 + [call(number="x", time="14:00:00")],
-        [call(number="y", time="18:00:00")],
+        [call(number="a", time="10:05:00")] * 40 + [call(number="b", time="13:00:00")],
+        [call(number="c", time="10:59:59")] * 2 + [call(number="d", time="11:00:00")],
     ]
     for i, rows in enumerate(batches):
         calls_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/src/{i}")
-        time.sleep(1.1)
-    streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck", spread=8)
-    partial = spark.read.parquet(f"{scratch}/out").filter("status = 'closed'").toPandas()
-    assert len(partial[partial.hour_start == partial.hour_start.min()]) > 1
-    got = streams.read_hourly(spark, f"{scratch}/out").toPandas()
-    closed = {r.arrival_hour: r.calls for r in got[got.status == "closed"].itertuples()}
-    assert closed[pd.Timestamp(datetime(2016, 7, 4, 10))] == 40
-    assert len(got[got.status == "closed"]) == len(closed)
+        for _ in range(2):  # the second run finds nothing new
+            streams.hourly_calls_stream(spark, f"{scratch}/src", lists(spark), f"{scratch}/out", f"{scratch}/ck")
+    got = [tuple(r)[:4] for r in streams.read_hourly(spark, f"{scratch}/out").collect()]
+    ten = datetime(2016, 7, 4, 10)
+    assert sorted(got, key=str) == [(ten, "closed", 40, None), (ten, "late", 2, "c")]
