@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatcall import config as C
+from heatcall.config import DEFAULT, StudyConfig
+from heatcall.functions import bucket_label, bucket_order
 from heatcall.operators.joins import broadcast_within
 
 _RT = "_reading_time"
@@ -60,6 +62,29 @@ def enrich(
     return joined.select(*C.ENRICHED_COLUMNS)
 
 
+def recover_lost_calls(calls: DataFrame, readings: DataFrame, row_bound: int = 0, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Enriched calls (historical rule) plus the calls that ``enrich`` loses, marked ``filled``.
+
+    A filled call takes the mean degree of all readings on the date of its key,
+    rounded half to even; without such readings, or without a key, its degree and
+    bucket are null.  One pass over the calls serves both kinds.
+    """
+    key = F.col(C.SNAP_KEYS[C.LEGACY])
+    side = _reading_side(readings, row_bound, cfg.broadcast_max_rows).drop("bucket", "bucket_order")
+    days = readings.groupBy(F.to_date("reading_time").alias("_day")).agg(F.bround(F.avg("degree")).cast("int").alias("_mean"))
+    joined = calls.join(side, _call_key(C.SNAP_KEYS[C.LEGACY]) == F.col(_RT), "left").join(
+        broadcast_within(days, row_bound, cfg.broadcast_max_rows), F.to_date(key) == F.col("_day"), "left"
+    )
+    filled = joined.withColumn("filled", F.col(_RT).isNull()).withColumn("degree", F.coalesce("degree", "_mean"))
+    return filled.select(
+        *C.CLEAN_CALL_COLUMNS,
+        "degree",
+        bucket_label(F.col("degree"), cfg.buckets).alias("bucket"),
+        bucket_order(F.col("degree"), cfg.buckets).alias("bucket_order"),
+        "filled",
+    )
+
+
 def reading_times(readings: DataFrame) -> DataFrame:
     """Distinct non-null reading times with how many readings each holds."""
     return (

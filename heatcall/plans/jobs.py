@@ -21,8 +21,10 @@ from heatcall.operators import audit, cleaning, summaries
 from heatcall.plans import reports
 from heatcall.plans.stages import input_fingerprint, run_stages
 from heatcall.plans.study import Study
+from heatcall.plans.whole_study import all_matrices
 from heatcall.sources import extracts, storage, workbooks
-from heatcall.sources.sinks import append_parquet, write_csv, write_parquet
+from heatcall.sources.sinks import write_csv, write_parquet
+from heatcall.sources.tables import CALLS_SCHEMA, load_tables
 
 
 def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -142,42 +144,50 @@ def ingest_audit_by_extract(
 
 
 def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every extract into an append-only version history; return current versions.
-
-    Each extract appends only the rows the history lacks, so re-running an
-    extract, or running extracts in another order, changes nothing.  All
-    extracts on hand are upserted by one job: each is compared only with its
-    own history partitions, so one pass over the calls does the work of one
-    upsert per extract without reading the calls once per extract.
-    """
+    """Upsert the extracts into the table of current versions, and return it."""
     calls = Study.load(spark, data_dir).tables.calls
-    history = f"{new_run(spark, 'amendments', data_dir)}/history"
-    append_extract(spark, history, calls)
-    return audit.current_versions(spark.read.parquet(history).select(*C.RAW_CALL_COLUMNS))
+    return upsert_extracts(spark, job_root(spark, "amendments", data_dir), calls)
 
 
-def append_extract(spark: SparkSession, history_path: str, extract: DataFrame) -> int:
-    """Append to the history the distinct rows of ``extract`` it does not hold yet.
+def upsert_extracts(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
+    """Upsert the rows of one or more extracts into the current versions kept under ``root``.
 
-    Rows compare on every column with nulls equal.  The history is
-    partitioned by ``source_file``, and rows of different extracts always
-    differ in that column, so an extract is compared only with the history
-    partitions of its own extract names: Spark prunes the rest, and the
-    work grows with the extract, not with the history.  Returns rows appended.
+    ``root/added`` holds the distinct rows that each run brought, by extract, and
+    ``root/current`` one row per incident number.  Rows of different extracts always
+    differ, so only the rows held for these same extracts are read, and the new
+    ones are merged with the current versions.  Running an extract again changes
+    nothing, and any order of extracts gives the same table.  A run counts once its
+    current versions are committed.  Let one run at a time write to a ``root``.
     """
-    rows = audit.upsert_extract(None, extract)
-    if storage.is_complete(spark, history_path):
+    rows = audit.numbered_rows(calls)
+    done = storage.complete_runs(spark, f"{root}/current")
+    if done:
         # One name per extract file: a bounded list, not data.
-        names = [r[0] for r in rows.select("source_file").distinct().collect()]
-        held = spark.read.parquet(history_path).filter(F.col("source_file").isin(names))
-        same = [rows[c].eqNullSafe(held[c]) for c in C.RAW_CALL_COLUMNS]
-        cond = same[0]
-        for c in same[1:]:
-            cond = cond & c
-        rows = rows.join(held, cond, "left_anti")
-    # The history's files are listed when this plan is made, so the files
-    # this append adds are never read back by the same job.
-    return append_parquet(rows, history_path, partition_by=["source_file"])
+        names = [r[0] for r in calls.select("source_file").distinct().collect()]
+        held = spark.read.schema(f"{CALLS_SCHEMA}, run string, extract string").parquet(f"{root}/added")
+        held = held.filter(F.col("run").isin(done) & (F.col("extract").isin(names) | F.col("extract").isNull()))
+        rows = rows.subtract(held.select(rows.columns))
+    run = storage.new_run_name()
+    added = f"{root}/added/run={run}"
+    new = write_parquet(rows.distinct().withColumn("extract", F.col("source_file")), added, partition_by=["extract"])
+    if done and not new:
+        return spark.read.parquet(f"{root}/current/{done[-1]}")
+    versions = spark.read.schema(CALLS_SCHEMA).parquet(added).select(*C.RAW_CALL_COLUMNS, F.lit(1).cast("long").alias("versions"))
+    if done:
+        versions = versions.unionByName(spark.read.parquet(f"{root}/current/{done[-1]}"))
+    return save_table(spark, audit.merge_versions(versions), f"{root}/current/{run}")
+
+
+def whole_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All matrices of the study, cell by cell, from one saved stage.
+
+    Cleaned readings and enriched calls are made once and saved; a rerun on the same
+    input files starts from them.  Returns ``report``, ``zipcode`` (null in city-wide
+    matrices), ``label``, ``bucket`` and ``value``, without empty cells.
+    """
+    root = job_root(spark, "stages", data_dir)
+    saved = {"enriched": run_stages(spark, data_dir, root), "readings": run_stages(spark, data_dir, root, until="clean_readings")}
+    return all_matrices(Study.from_stages(load_tables(spark, data_dir), saved))
 
 
 def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:

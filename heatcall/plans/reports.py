@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import adjusted, audit, cleaning, enrich, series, summaries
+from heatcall.operators import adjusted, audit, cleaning, enrich, heat_waves, series, spelling, summaries
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans.study import Study
 
@@ -301,6 +301,26 @@ def readings_with_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def recover_lost_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched calls, and those without a reading at their day's mean degree."""
+    study = Study.load(spark, data_dir)
+    return enrich.recover_lost_calls(study.calls, study.readings, study.tables.readings_rows, study.cfg)
+
+
+def repair_impression_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned calls with one spelling per condition; the original is kept beside it."""
+    study = Study.load(spark, data_dir)
+    return spelling.repair_impressions(study.calls, study.lists)
+
+
+def heat_wave_excess_calls(
+    spark: SparkSession, data_dir: str, hot_degree: int = 90, least_days: int = 3
+) -> DataFrame:
+    """Each heat wave's calls per condition category, against what is usual for the month."""
+    study = Study.load(spark, data_dir)
+    return heat_waves.excess_calls(study.calls, study.readings, hot_degree, least_days)
+
+
 # ---- audits and the hourly series ----------------------------------------------------
 
 
@@ -316,8 +336,7 @@ def ingest_audit_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every incident, from all extracts' rows."""
-    calls = Study.load(spark, data_dir).tables.calls
-    return audit.current_versions(audit.upsert_extract(None, calls))
+    return audit.current_versions(Study.load(spark, data_dir).tables.calls)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heatcall import config as C
 from heatcall.operators import enrich
@@ -50,17 +51,13 @@ class StageStore:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A short hash of the input tables' paths, sizes and modification times."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [STAGE_FORMAT]
-    for name in (CALLS_TABLE, READINGS_TABLE, LISTS_TABLE):
-        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        parts.append(f"{path.toString()}:{summary.getLength()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    """A short hash of the path, size and modification time of every input file."""
+    paths = [table_path(data_dir, name) for name in (CALLS_TABLE, READINGS_TABLE, LISTS_TABLE)]
+    # Without the content column, Spark lists the files but doesn't read them.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count(F.lit(1)), F.bit_xor(file)).first()
+    return hashlib.sha1(f"{STAGE_FORMAT}|{found[0]}|{found[1]}".encode()).hexdigest()[:16]
 
 
 def run_stages(spark: SparkSession, data_dir: str, root: str, until: str = "enriched") -> DataFrame:

@@ -7,6 +7,8 @@ Writers never delete: each call writes a new folder, and Spark's
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,33 +16,14 @@ from pyspark.sql import functions as F
 CSV_NULL = "NA"
 
 
-def _observed_write(df: DataFrame, write) -> int:
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as a typed Parquet table at a new ``path``; returns its rows."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write(observed)
+    observed.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return int(obs.get["rows"])
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a typed Parquet table at a new ``path``; returns its rows."""
-    return _observed_write(df, lambda d: d.write.mode("errorifexists").parquet(path))
-
-
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Append ``df`` to the Parquet table at ``path``; returns the rows appended.
-
-    Spark commits the new files at the end of the job, so a failed append
-    leaves only uncommitted temporary files, which readers ignore.
-    """
-    def write(d: DataFrame) -> None:
-        writer = d.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-
-    return _observed_write(df, write)
-
-
 # Both sides of a CSV file: quotes are doubled, spaces kept, times exact to the microsecond.
 CSV_OPTIONS = {
     "header": "true",

@@ -36,7 +36,8 @@ def slug(text: str) -> str:
 
 def new_run_name() -> str:
     """A unique, time-ordered folder name for one run of a job."""
-    return f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    seconds, nanoseconds = divmod(time.time_ns(), 10**9)
+    return f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{nanoseconds:09d}-{uuid.uuid4().hex[:12]}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -70,11 +71,13 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def complete_runs(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the committed ``run-*`` folders under ``parent``, oldest first."""
+    runs = [name for name in list_dirs(spark, parent) if name.startswith("run-")]
+    return [name for name in sorted(runs) if is_complete(spark, f"{parent.rstrip('/')}/{name}")]
+
+
 def latest_complete_run(spark: SparkSession, parent: str) -> str | None:
     """Path of the newest committed ``run-*`` folder under ``parent``, if any."""
-    runs = [d for d in list_dirs(spark, parent) if d.startswith("run-")]
-    for name in sorted(runs, reverse=True):
-        path = f"{parent.rstrip('/')}/{name}"
-        if is_complete(spark, path):
-            return path
-    return None
+    runs = complete_runs(spark, parent)
+    return f"{parent.rstrip('/')}/{runs[-1]}" if runs else None
