@@ -198,3 +198,8 @@ def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFram
 def ingest_weather_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Decode every workbook under ``folder`` into one raw readings table at ``out``."""
     return save_table(spark, workbooks.read_workbooks(spark, folder, C.RAW_READING_COLUMNS), out)
+
+
+def clean_readings_from_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Clean the readings of every workbook under ``folder`` and save them at ``out``."""
+    return save_table(spark, cleaning.clean_readings(workbooks.read_workbooks(spark, folder, C.RAW_READING_COLUMNS)), out)

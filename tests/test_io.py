@@ -170,3 +170,17 @@ def test_readers_find_the_newest_complete_run(spark, small_dir):
     newest = sorted(storage.list_dirs(spark, root))[-1]
     sinks.write_parquet(spark.range(1), f"{root}/run-99991231T235959-stopped/all")
     assert storage.latest_complete_run(spark, root).endswith(newest)
+
+
+@pytest.mark.parametrize(
+    "stored, shows, text",
+    [
+        ("42555", (True, False), "2016-07-04"),
+        (repr(654 / 1440), (False, True), "10:54"),
+        ("42555.5", (True, True), "2016-07-04 12:00"),
+        ("70.5", (False, False), "70.5"),
+        ("1E-5", (False, False), "0.00001"),
+    ],
+)
+def test_number_cells_read_as_they_are_shown(stored, shows, text):
+    assert workbooks._number_text(stored, *shows) == text
