@@ -13,7 +13,8 @@ function over any number of texts, with a model of fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -147,18 +148,35 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
     return float(grid[int(np.argmin(losses))])
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``text`` and ``label`` of the labelled documents whose keys hash lowest.
+
+    ``labels`` has the columns ``key`` and ``label``.  Keys are chosen before any text
+    is read, so that only the texts of the sample leave the scan.
+    """
+    known = labels.filter("label in (0, 1)").select(key, "label")
+    chosen = docs.select(key).join(known, key).orderBy(F.xxhash64(key), "label").limit(sample_rows).distinct()
+    # At most ``sample_rows`` small rows.
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "label")
+
+
 def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> QualityModel:
     """Fit on the columns ``text`` and ``label`` (0 or 1) of at most ``sample_rows`` rows.
 
     The sample takes the rows whose text and label hash lowest, so reruns agree.
     Rows with a null label are left out.  Without both labels in the sample,
-    every text scores 0.5.
+    every text scores 0.5.  One task holds the sample; only the model leaves it.
     """
     known = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
-    rows = known.orderBy(F.xxhash64("text", "label")).limit(sample_rows).toArrow()
-    model = fit_sample(rows["text"].combine_chunks().cast(pa.string()), rows["label"].to_numpy(), seed)
-    pa.default_memory_pool().release_unused()
-    return model
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            rows = pa.Table.from_batches(parts)
+            model = fit_sample(rows["text"].combine_chunks().cast(pa.string()), rows["label"].to_numpy(), seed)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
+    trained = known.orderBy(F.xxhash64("text", "label")).limit(sample_rows).mapInArrow(train, "model binary").collect()
+    return pickle.loads(trained[0]["model"]) if trained else fit_sample(pa.array([], pa.string()), np.zeros(0, int), seed)
 
 
 def fit_sample(texts: pa.Array, labels: np.ndarray, seed: int = 7) -> QualityModel:

@@ -24,7 +24,7 @@ def id_remainder(divisor: int) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> quality_classifier.QualityModel:
     """A quality classifier fitted on the labelled documents outside fold 1 of 3."""
     known = labels.filter(id_remainder(3) != 1).select("doc_id", F.col("quality").alias("label"))
-    return quality_classifier.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return quality_classifier.fit(quality_classifier.sample_labelled(docs, known))
 
 
 def number_of_words() -> Column:
