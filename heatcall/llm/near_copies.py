@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatcall.llm.components import components
-from heatcall.llm.words import split_words
+from heatcall.llm.words import in_parts, split_words
 
 SHINGLE = 5
 TABLES = 20
@@ -98,13 +98,16 @@ def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = split_words(batch.column(1))
-            hashes, sizes = shingle_hashes(words, counts)
-            keys = order_minhash(hashes, sizes)
-            offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, TABLES, 0))])
-            digests = [hashlib.blake2b(b" ".join((t or "").encode().split()), digest_size=16).digest() for t in batch.column(1).to_pylist()]
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests), pa.array(sizes), lists], ["id", "digest", "shingles", "keys"])
+            done = 0
+            for texts in in_parts(batch.column(1)):
+                hashes, sizes = shingle_hashes(*split_words(texts))
+                keys = order_minhash(hashes, sizes)
+                offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, TABLES, 0))])
+                digests = [hashlib.blake2b(b" ".join((t or "").encode().split()), digest_size=16).digest() for t in texts.to_pylist()]
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.reshape(-1)))
+                ids = batch.column(0).slice(done, len(texts))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(digests), pa.array(sizes), lists], ["id", "digest", "shingles", "keys"])
+                done += len(texts)
 
     return docs.select(key, text).mapInArrow(sketch, schema)
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatcall.llm.words import split_words, sums_by_text
+from heatcall.llm.words import in_parts, split_words, sums_by_text
 
 SAMPLE_ROWS = 4_000
 MAX_UNITS = 20_000
@@ -49,9 +49,9 @@ class QualityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of label 1 for each text."""
-        codes, counts = unit_codes(texts, self.units)
         # The mean is linear, so the first layer can be applied to units beforehand.
-        hidden = np.tanh(pooled(self.projected, codes, counts) + self.hidden_bias)
+        means = [pooled(self.projected, *unit_codes(part, self.units)) for part in in_parts(texts)]
+        hidden = np.tanh(np.concatenate([np.zeros((0, len(self.hidden_bias))), *means]) + self.hidden_bias)
         return sigmoid((hidden @ self.output + self.output_bias) / self.temperature)
 
 

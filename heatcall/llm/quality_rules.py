@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatcall.llm.words import split_words
+from heatcall.llm.words import in_parts, split_words
 
 BLANKS = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
@@ -58,16 +58,18 @@ def repeated_words(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def measure_texts(texts: pa.Array) -> pa.Array:
     """Counts of a text's words, their characters, symbols, lines and repeats; null counts as empty."""
-    words, counts = split_words(texts)
-    repeats = repeated_words(words.dictionary_encode().indices.to_numpy(), counts)
-    chars, symbols, lines, copies = ([] for _ in range(4))
-    for text in texts.cast(pa.binary()).to_pylist():
-        text = text or b""
-        chars.append(len(text.translate(None, BLANKS + CONTINUATION)))
-        symbols.append(len(text) - len(text.translate(None, SYMBOLS)))
-        filled = [line for line in text.split(b"\n") if line.strip()]
-        lines.append(len(filled))
-        copies.append(len(filled) - len(set(filled)))
+    counts, chars, symbols, lines, copies, repeats = ([] for _ in range(6))
+    for part in in_parts(texts):
+        words, held = split_words(part)
+        counts.extend(held)
+        repeats.extend(repeated_words(words.dictionary_encode().indices.to_numpy(), held))
+        for text in part.cast(pa.binary()).to_pylist():
+            text = text or b""
+            chars.append(len(text.translate(None, BLANKS + CONTINUATION)))
+            symbols.append(len(text) - len(text.translate(None, SYMBOLS)))
+            filled = [line for line in text.split(b"\n") if line.strip()]
+            lines.append(len(filled))
+            copies.append(len(filled) - len(set(filled)))
     columns = [pa.array(c, pa.int64()) for c in (counts, chars, symbols, lines, copies, repeats)]
     return pa.StructArray.from_arrays(columns, [c.split()[0] for c in MEASURES.split(", ")])
 

@@ -5,6 +5,8 @@ A word is a run of characters other than the space and tab to carriage return.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,20 @@ import pyarrow.compute as pc
 # The same words for Spark's and Java's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Text to split at once: its words take some twenty times the room.
+PART_BYTES = 4_000_000
+
+
+def in_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, in slices of up to ``size`` bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of the batch in order, and how many each text has; null has none."""
