@@ -190,9 +190,9 @@ def whole_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_matrices(Study.from_stages(load_tables(spark, data_dir), saved))
 
 
-def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def ingest_call_extracts(spark: SparkSession, folder: str, out: str, split_files: bool = False) -> DataFrame:
     """Land every CSV extract under ``folder`` as one Parquet table at ``out``."""
-    return save_table(spark, extracts.read_call_extracts(spark, extracts.list_extracts(spark, folder)), out)
+    return save_table(spark, extracts.read_call_extracts(spark, extracts.list_extracts(spark, folder), split_files), out)
 
 
 def ingest_weather_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:

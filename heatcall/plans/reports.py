@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import adjusted, audit, cleaning, enrich, heat_waves, series, spelling, summaries
+from heatcall.operators import adjusted, audit, cleaning, enrich, heat_waves, series, spelling, summaries, temperature_effect
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans.study import Study
 
@@ -321,6 +321,12 @@ def heat_wave_excess_calls(
     return heat_waves.excess_calls(study.calls, study.readings, hot_degree, least_days)
 
 
+def temperature_effect_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each condition category's calls follow the temperature, season and time of week held equal."""
+    study = Study.load(spark, data_dir)
+    return temperature_effect.effect_by_category(study.calls, study.readings, study.cfg.reading_minute)
+
+
 # ---- audits and the hourly series ----------------------------------------------------
 
 

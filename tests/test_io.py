@@ -184,3 +184,18 @@ def test_readers_find_the_newest_complete_run(spark, small_dir):
 )
 def test_number_cells_read_as_they_are_shown(stored, shows, text):
     assert workbooks._number_text(stored, *shows) == text
+
+
+def test_extracts_keep_line_breaks_and_extra_columns(spark, scratch):
+    # Made-up extracts: one with a quoted note over two lines, one without notes.
+    header = "Incident Number,Incident Date,Times - Arrived on Scene Time,Primary Impression,Incident Postal Code (E8.15),"
+    header += "Destination Patient Disposition (E20.10),Destination Code (E20.2)"
+    with open(f"{scratch}/2015.csv", "w") as out:
+        out.write(header + "\nI1,7/4/15,10:30:00,Asthma,21201,Transported,\n")
+    with open(f"{scratch}/2016.csv", "w") as out:
+        out.write(header + ',Crew Note\nI2,7/4/16,10:30:00,"Fall, ""slip"" off",21201,NA,4,"said ""X""\nend"\n')
+    found = extracts.read_call_extracts(spark, extracts.list_extracts(spark, scratch)).orderBy("incident_number").collect()
+    assert [(r.source_file, r.crew_note, r.destination_code, r.destination_patient_disposition) for r in found] == [
+        ("2015.csv", None, "", "Transported"), ("2016.csv", 'said "X"\nend', "4", None),
+    ]
+    assert found[1].primary_impression == 'Fall, "slip" off' and found[0].received_at is not None
