@@ -1,19 +1,20 @@
 """Quality rules whose cutoffs keep the share of good texts rejected under a limit.
 
-Each rule rejects texts in which one measure is too high.  Its cutoffs are tried
-from lenient to strict on labelled good texts of one stratum, such as a language.
-A cutoff passes if an exact binomial test shows that it rejects fewer good texts
-than allowed; the first failure ends the sequence, so no correction is needed
-within it.  The allowed error of the tests is divided by the number of sequences
-(Bonferroni), and the allowed share of rejections by the number of rules.  Hence,
-with probability ``1 - error``, all rules together reject at most ``max_rejected``
-of the good texts in every stratum.
+Each rule rejects texts in which one measure is too high.  Sets of cutoffs, one for
+each rule, are tried from lenient to strict on labelled good texts of one stratum,
+such as a language.  A set passes if an exact binomial test shows that its rules
+together reject fewer good texts than allowed; the first failure ends the sequence,
+so no correction is needed within it.  The allowed error is divided by the number of
+strata (Bonferroni).  Strata with too few good texts for any test to pass form one
+stratum with the rows that have none.  Hence, with probability ``1 - error``, all
+rules together reject at most ``max_rejected`` of the good texts in every stratum.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ SYMBOLS = b"#*$%&|<>"
 CONTINUATION = bytes(range(0x80, 0xC0))
 MEASURES = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
 
-# Cutoffs of each rule, from lenient to strict.
+# Cutoffs of each rule, from lenient to strict.  The last ones are tried together, so
+# the rule with the most cutoffs, for the surest sign of a bad text, tightens first.
 RULES = {
     "symbols_per_word": (4.0, 3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05),
     "repeated_lines": (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1),
@@ -107,36 +109,47 @@ def at_most(rejected: int, total: int, share: float) -> float:
     return min(chance, 1.0)
 
 
-def fit_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.05, error: float = 0.05) -> dict[str, dict[str, float]]:
+def cutoff_sets() -> list[dict[str, float]]:
+    """Sets of cutoffs by rule, each at least as strict as the one before."""
+    steps = max(map(len, RULES.values()))
+    return [{rule: cuts[i - steps] for rule, cuts in RULES.items() if steps - i <= len(cuts)} for i in range(steps)]
+
+
+def exceeds(cutoffs: dict[str, float]) -> Column:
+    """True if any measure exceeds the cutoff of its rule."""
+    values = rule_values()
+    return reduce(Column.__or__, (values[rule] > cut for rule, cut in cutoffs.items()), F.lit(False))
+
+
+def fit_cutoffs(good: DataFrame, stratum: str, max_rejected: float = 0.05, error: float = 0.05) -> dict[str | None, dict[str, float]]:
     """Cutoffs by stratum and rule from the measures of good texts.
 
-    Counts cover all rows of ``good``.  A null stratum, and one with too few good
-    texts for any cutoff to pass, gets no cutoffs, so nothing in it is rejected.
+    Counts cover all rows of ``good``.  The cutoffs under None are for all strata
+    without their own, and for null.  They are missing if even all good texts of
+    those strata are too few for any set to pass.
     """
-    values = rule_values()
-    rejected = [F.count_if(values[r] > c).alias(f"{r} {i}") for r, cuts in RULES.items() for i, c in enumerate(cuts)]
-    counted = good.filter(F.col(stratum).isNotNull()).groupBy(F.col(stratum).cast("string").alias("stratum")).agg(F.count("*").alias("total"), *rejected).collect()
-    level = error / max(1, len(counted) * len(RULES))
-    found: dict[str, dict[str, float]] = {}
-    for row in counted:
-        for rule, cuts in RULES.items():
-            for i, cut in enumerate(cuts):
-                if at_most(row[f"{rule} {i}"], row["total"], max_rejected / len(RULES)) > level:
-                    break
-                found.setdefault(row["stratum"], {})[rule] = cut
+    sets = cutoff_sets()
+    rejected = [F.count_if(exceeds(cutoffs)).alias(f"set {i}") for i, cutoffs in enumerate(sets)]
+    counted = good.groupBy(F.col(stratum).cast("string").alias("stratum")).agg(F.count("*").alias("total"), *rejected).collect()
+    # Without a single rejection, a test passes from this many texts on.
+    fewest = math.log(error / max(1, len(counted))) / math.log1p(-max_rejected)
+    totals: dict[str | None, np.ndarray] = {}
+    for name, *counts in counted:
+        name = name if counts[0] >= fewest else None
+        totals[name] = totals.get(name, 0) + np.array(counts)
+    found: dict[str | None, dict[str, float]] = {name: {} for name in totals if name is not None}
+    for name, (total, *counts) in totals.items():
+        for cutoffs, n in zip(sets, counts):
+            if at_most(int(n), int(total), max_rejected) > error / len(totals):
+                break
+            found[name] = cutoffs
     return found
 
 
-def breaks_rule(cutoffs: dict[str, dict[str, float]], stratum: str) -> Column:
+def breaks_rule(cutoffs: dict[str | None, dict[str, float]], stratum: str) -> Column:
     """True if a measure exceeds the cutoff of its rule in the row's stratum."""
-    values = rule_values()
-    broken = F.lit(False)
-    for name, rules in sorted(cutoffs.items()):
-        any_rule = F.lit(False)
-        for rule, cut in rules.items():
-            any_rule = any_rule | (values[rule] > cut)
-        broken = broken | (F.col(stratum).cast("string").eqNullSafe(name) & any_rule)
-    return broken
+    own = (F.when(F.col(stratum).cast("string") == name, exceeds(cuts)) for name, cuts in cutoffs.items() if name is not None)
+    return F.coalesce(*own, exceeds(cutoffs.get(None, {})))
 
 
 def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
