@@ -81,19 +81,19 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     ``samples`` has ``value`` and ``secret`` (boolean).  Without samples of one
     kind, its model is that of evenly random characters.
     """
-    pairs = samples.select("secret", F.explode(transitions(F.col("value"))).alias("pair"))
+    # Copies are counted first, and a value counts once for each thing it holds.
+    values = samples.groupBy("secret", "value").count().withColumn("pairs", F.filter(transitions(F.col("value")), lambda p: p.between(0, 128**2 - 1)))
+    seconds = F.transform("pairs", lambda p: p % 128 + 128**2)
+    held = values.select("secret", "count", F.explode(F.array_distinct(F.concat("pairs", seconds))).alias("code"))
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    for row in pairs.filter("pair between 0 and 16383").groupBy("secret", "pair").count().collect():
-        counts[row["secret"]][row["pair"]] = row["count"]
-    # The runs to be scored are among the ordinary samples; none may vouch for itself.
-    counts[False] = {pair: n - 1 for pair, n in counts[False].items()}
+    for row in held.groupBy("secret", "code").agg(F.sum("count").alias("n"), F.max("count").alias("most")).collect():
+        # The runs to be scored are among the ordinary samples; none may vouch for itself, however many copies it has.
+        counts[row["secret"]][row["code"]] = row["n"] - (0 if row["secret"] else row["most"])
     ratios = [0.0] * 128**2
     for secret, seen in counts.items():
-        after, common = [0] * 128, [SMOOTHING] * 128
-        for pair, n in seen.items():
-            after[pair // 128] += n
-            common[pair % 128] += n
-        total = sum(after) + SMOOTHING * CHARACTERS
+        common = [seen.get(128**2 + second, 0) + SMOOTHING for second in range(128)]
+        after = [sum(seen.get(first * 128 + second, 0) for second in range(128)) for first in range(128)]
+        total = sum(common) + SMOOTHING * (CHARACTERS - 128)
         for pair in range(128**2):
             # Transitions seen seldom fall back on how common the second character is.
             chance = (seen.get(pair, 0) + BACKOFF * common[pair % 128] / total) / (after[pair // 128] + BACKOFF)
