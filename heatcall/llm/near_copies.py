@@ -4,6 +4,8 @@ A text is the sequence of its five-word shingles.  Each of ``TABLES`` hash order
 picks the ``PICKED`` lowest shingles, repeats told apart, and their hash in text
 order is a key (Marcais et al.).  Texts that share a key are candidates.  At a
 similarity of 0.8 they share one of the keys in all but about 4 of 10,000 cases.
+Of a text with few shingles, one edit changes a large part, so it gets as many keys
+again that pick only ``PICKED_SHORT``.
 
 The similarity of two texts is the number of shingles that can be aligned in order,
 over the number of shingles in either.  It decides every link; classes are the
@@ -32,6 +34,8 @@ from heatcall.llm.words import in_parts, split_words
 SHINGLE = 5
 TABLES = 20
 PICKED = 5
+SHORT = 40  # texts with fewer shingles get further keys
+PICKED_SHORT = 2
 SIMILARITY = 0.8
 FEW = 16  # texts of a key that all meet at once
 BLOCK = 128  # texts in a block
@@ -67,8 +71,8 @@ def shingle_hashes(words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.
     return mix(found + repeat * np.uint64(0x9E3779B97F4A7C15)), sizes
 
 
-def order_minhash(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``TABLES`` keys for each text that has shingles."""
+def order_minhash(hashes: np.ndarray, sizes: np.ndarray, picks: int = PICKED) -> np.ndarray:
+    """``TABLES`` keys for each text that has shingles, each from ``picks`` of them."""
     filled = sizes[sizes > 0]
     if not len(filled):
         return np.zeros((0, TABLES), np.int64)
@@ -77,21 +81,30 @@ def order_minhash(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     keys = np.empty((len(filled), TABLES), np.uint64)
     for table, factor in enumerate(factors):
         ranks = mix(hashes * factor)
-        picked = np.full((len(filled), PICKED), len(hashes))
-        for i in range(PICKED):
+        picked = np.full((len(filled), picks), len(hashes))
+        for i in range(picks):
             lowest = np.minimum.reduceat(ranks, starts)
             places = np.flatnonzero((ranks == np.repeat(lowest, filled)) & (ranks != TOP))
             picked[np.searchsorted(starts, places, "right") - 1, i] = places
             ranks[places] = TOP
         picked.sort(axis=1)
         ordered = np.append(hashes, np.uint64(0))[picked]
-        key = np.full(len(filled), table, np.uint64)
-        for i in range(PICKED):
+        key = np.full(len(filled), table + TABLES * picks, np.uint64)
+        for i in range(picks):
             key = mix(key + ordered[:, i])
         keys[:, table] = key
     return keys.view(np.int64)
 
 
+def text_keys(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The list of keys of each text."""
+    short = np.where(sizes < SHORT, sizes, 0)
+    keys = np.concatenate([order_minhash(hashes, sizes), order_minhash(hashes[np.repeat(sizes < SHORT, sizes)], short, PICKED_SHORT)])
+    rows = np.concatenate([np.flatnonzero(sizes), np.flatnonzero(short)])
+    offsets = np.concatenate([[0], np.cumsum(TABLES * np.bincount(rows, minlength=len(sizes)))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[np.argsort(rows, kind="stable")].reshape(-1)))
+
+
 def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id``, ``digest`` of the words, number of shingles and keys of every text."""
     schema = f"id {docs.schema[key].dataType.simpleString()}, digest binary, shingles long, keys array<long>"
@@ -101,12 +114,9 @@ def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
             done = 0
             for texts in in_parts(batch.column(1)):
                 hashes, sizes = shingle_hashes(*split_words(texts))
-                keys = order_minhash(hashes, sizes)
-                offsets = np.concatenate([[0], np.cumsum(np.where(sizes > 0, TABLES, 0))])
                 digests = [hashlib.blake2b(b" ".join((t or "").encode().split()), digest_size=16).digest() for t in texts.to_pylist()]
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.reshape(-1)))
                 ids = batch.column(0).slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(digests), pa.array(sizes), lists], ["id", "digest", "shingles", "keys"])
+                yield pa.RecordBatch.from_arrays([ids, pa.array(digests), pa.array(sizes), text_keys(hashes, sizes)], ["id", "digest", "shingles", "keys"])
                 done += len(texts)
 
     return docs.select(key, text).mapInArrow(sketch, schema)
