@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Licence identifiers (SPDX) with the sentences that state them, in order.
+# Licence identifiers (SPDX) with the sentences that state them, in order.  ``<name>``
+# stands for one to ``NAME_WORDS`` words, after the second word of a sentence.
 RULES: tuple[tuple[str, ...], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -36,19 +37,69 @@ RULES: tuple[tuple[str, ...], ...] = (
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
         "in the documentation and/or other materials provided with the distribution.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+        "Neither the name of <name> nor the names of its contributors may be used to endorse or promote products derived "
         "from this software without specific prior written permission.",
     ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    (
+        "AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, <name> has waived all copyright and related or neighboring rights to <name>.",
+    ),
+    (
+        "EPL-1.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies "
+        "this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
+    (
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+        "https://www.eclipse.org/legal/epl-2.0/",
+    ),
+    (
+        "GPL-2.0-only",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+        "published by the Free Software Foundation.",
+    ),
+    (
+        "GPL-2.0-or-later",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     (
         "GPL-3.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "ISC",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that "
+        "the above copyright notice and this permission notice appear in all copies.",
+    ),
+    (
+        "LGPL-2.1-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    (
+        "LGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
     (
@@ -63,12 +114,14 @@ RULES: tuple[tuple[str, ...], ...] = (
 )
 
 FOUND = "licences array<string>, passages array<struct<licence:string,start:int,end:int>>"
+NAME = "<name>"
+NAME_WORDS = 12
 WORD = re.compile(r"[^\W_]+")
 BREAK = re.compile(r"\n|(?<=[.!?:;])[^\S\n]+")
 
 
 def normalise(sentence: str) -> str:
-    return " ".join(WORD.findall(sentence.lower()))
+    return f" {NAME} ".join(" ".join(WORD.findall(part.lower())) for part in sentence.split(NAME)).strip()
 
 
 @dataclass
@@ -84,10 +137,18 @@ class LicenceScanner:
         self.numbers = {s: i for i, s in enumerate(known)}
         self.sequences = {tuple(self.numbers[normalise(s)] for s in rule[1:]): rule[0] for rule in self.rules}
         self.openings = {tuple(s.split()[:2]) for s in known}
-        self.longest_sentence = max((len(s.split()) for s in known), default=0)
+        self.longest_sentence = max((len(s.split()) + (NAME_WORDS - 1) * s.count(NAME) for s in known), default=0)
+        any_name = rf"\S+(?: \S+){{0,{NAME_WORDS - 1}}}"
+        self.named = [(re.compile(s.replace(NAME, any_name)), i) for s, i in self.numbers.items() if NAME in s]
         self.longest_rule = max(map(len, self.sequences), default=0)
         # A text that holds a known sentence holds that sentence's longest word.
-        self.signs = "(?i)" + "|".join(sorted({max(s.split(), key=len) for s in known})) if known else "$^"
+        self.signs = "(?i)" + "|".join(sorted({max(s.replace(NAME, "").split(), key=len) for s in known})) if known else "$^"
+
+    def number(self, sentence: str) -> int | None:
+        """The number of a known sentence, whatever names it holds."""
+        if (number := self.numbers.get(sentence)) is not None:
+            return number
+        return next((i for pattern, i in self.named if pattern.fullmatch(sentence)), None)
 
     def sentences(self, text: str) -> list[tuple[int, int, int]]:
         """Known sentences in order: number, start and end."""
@@ -104,7 +165,7 @@ class LicenceScanner:
                 words = words + pieces[j][0]
                 if tuple(words[:2]) not in self.openings and len(words) > 1 or len(words) > self.longest_sentence:
                     break
-                if (number := self.numbers.get(" ".join(words))) is not None:
+                if (number := self.number(" ".join(words))) is not None:
                     best = (j, number)
             if best:
                 found.append((best[1], pieces[i][1], pieces[best[0]][2]))
