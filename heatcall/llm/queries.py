@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatcall.llm import class_lm, credentials, curriculum, exact_copies, licences, near_copies, packing, quality_classifier, quality_rules
+from heatcall.llm import class_lm, credentials, curriculum, exact_copies, licences, near_copies, packing, phrases, quality_classifier, quality_rules, repeated_lines
 from heatcall.llm.words import WORD_PATTERN
+from heatcall.sources import storage
 from heatcall.sources.tables import table_path
 
 
@@ -98,3 +99,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_copies.find_near_copies(read(spark, data_dir, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents have."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    common = repeated_lines.find_common_lines(docs, f"{storage.work_root(spark)}/lines/{storage.new_run_name()}")
+    kept = repeated_lines.drop_common_lines(docs, common)
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

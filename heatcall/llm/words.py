@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The same words for Spark's and Java's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -18,6 +20,13 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 PART_BYTES = 4_000_000
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case and all other characters as they are."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, letters, letters.lower()))
+
+
 def in_parts(texts: pa.Array, size: int = PART_BYTES) -> Iterator[pa.Array]:
     """The texts in order, in slices of up to ``size`` bytes; a longer text is a slice of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
