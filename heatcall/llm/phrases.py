@@ -2,11 +2,11 @@
 
 A phrase can only be frequent if all its parts are (Apriori), so phrases are found
 length by length.  The frequent ones of up to ``k - 1`` words go to all tasks as a
-double-array trie: ``base[state] + word`` is the next state if ``check`` there names
-``state``.  Each task moves the states of all positions of its texts through the trie
-together, one word at a time, and counts the candidates: positions whose ``k - 1``
-words end in a state, and so do the ``k - 1`` words from the next position on.  Spark
-adds up the tasks' counts.
+double-array trie: ``base[state] + digit`` is the next state if ``check`` there names
+``state``, and a word's number has two digits.  Each task moves the states of all
+positions of its texts through the trie together, one word at a time, and counts the
+candidates: positions whose ``k - 1`` words end in a state, and so do the ``k - 1``
+words from the next position on.  Spark adds up the tasks' counts.
 
 A trie has a bounded number of phrases.  More are dealt, by their first word, to
 several tries, with a pass over the texts for each.  Besides, every task holds eight
@@ -84,6 +84,7 @@ class Trie:
     """A double-array trie of phrases; the states of single words are the words' numbers."""
 
     words: np.ndarray  # sorted hashes of the frequent words; a word's number is its place
+    digits: int  # a word's number is read as two digits below this, so that next states lie close together
     base: np.ndarray
     check: np.ndarray
     phrase: np.ndarray  # identifier of the phrase that ends in each state
@@ -91,8 +92,9 @@ class Trie:
     @classmethod
     def of(cls, words: np.ndarray, levels: list[pa.Table]) -> "Trie":
         """A trie of the frequent words and of each level's phrases, as ``parent``, ``word`` and ``id``."""
-        room = 2 * len(words) + 2 * sum(len(level) for level in levels) + 1
-        trie = cls(words, np.zeros(room, np.int64), np.full(room, -1, np.int64), np.zeros(room, np.int64))
+        digits = int(len(words) ** 0.5) + 1
+        room = len(words) + 3 * sum(len(level) for level in levels) + 2 * digits
+        trie = cls(words, digits, np.zeros(room, np.int64), np.full(room, -1, np.int64), np.zeros(room, np.int64))
         trie.check[: len(words)] = -2  # taken by the words, which have no parent
         trie.phrase[: len(words)] = words.view(np.int64)
         above = np.arange(len(words))
@@ -112,38 +114,48 @@ class Trie:
 
     def next(self, states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         """The states that follow, -1 where the trie has none."""
-        slots = self.base[states] + numbers
-        return np.where((states >= 0) & (numbers >= 0) & (self.check[slots] == states), slots, -1)
+        high, low = np.divmod(numbers, self.digits)
+        return np.where(numbers >= 0, self._step(self._step(states, high), low), -1)
+
+    def _step(self, states: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        slots = self.base[states] + digits
+        return np.where((states >= 0) & (self.check[slots] == states), slots, -1)
 
     def _add(self, parents: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Give each parent a base at which all its next words find free slots; returns their slots."""
+        """Add a further word to each parent; returns the new states."""
+        high, low = np.divmod(numbers, self.digits)
+        edges, of_edge = np.unique(parents * self.digits + high, return_inverse=True)
+        return self._place(self._place(edges // self.digits, edges % self.digits)[of_edge], low)
+
+    def _place(self, parents: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Give each parent a base at which all its digits find free slots; returns their slots."""
         random = np.random.default_rng(7)
         slots = np.full(len(parents), -1)
         _, group, sizes = np.unique(parents, return_inverse=True, return_counts=True)
         # The largest groups choose first, while most slots are free.
         rank = np.log2(sizes).astype(int)[group]
         for size in range(rank.max(initial=-1), -1, -1):
-            open_ = np.flatnonzero(rank == size)
+            open_, failures = np.flatnonzero(rank == size), 0
             while len(open_):
-                bases = random.integers(len(self.words), len(self.check) - len(self.words), len(sizes))[group[open_]]
-                tried = bases + numbers[open_]
+                members = np.unique(group[open_], return_inverse=True)[1]
+                bases = random.integers(len(self.words), len(self.check) - self.digits, members.max() + 1)[members]
+                tried = bases + digits[open_]
                 free = np.zeros(len(tried), bool)
                 free[np.unique(tried, return_index=True)[1]] = True
-                free &= self.check[tried] == -1
-                clash = np.zeros(len(sizes), bool)
-                clash[group[open_[~free]]] = True
-                placed = ~clash[group[open_]]
+                placed = np.bincount(members, ~(free & (self.check[tried] == -1)))[members] == 0
                 done = open_[placed]
                 slots[done] = tried[placed]
                 self.check[slots[done]] = parents[done]
                 self.base[parents[done]] = bases[placed]
-                if placed.mean() < 0.1:
-                    self._grow()
                 open_ = open_[~placed]
+                failures = 0 if placed.any() else failures + 1
+                if failures > 100:
+                    self._grow()
+                    failures = 0
         return slots
 
     def _grow(self) -> None:
-        more = len(self.check) // 4 + 1
+        more = len(self.check) // 8 + 1
         self.base, self.phrase = np.pad(self.base, (0, more)), np.pad(self.phrase, (0, more))
         self.check = np.pad(self.check, (0, more), constant_values=-1)
 
