@@ -159,6 +159,12 @@ def clean_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return bucketed.select(*C.CLEAN_READING_COLUMNS).distinct()
 
 
+def timed_degrees(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """``reading_time`` and ``degree`` of every sound reading, whatever minute it was taken."""
+    sound = F.col("reading_time").isNotNull() & F.col("degree").isNotNull() & ~F.col("degree").isin(list(cfg.invalid_degrees))
+    return annotate_readings(raw, cfg).filter(sound).select("reading_time", "degree")
+
+
 def quarantine_readings(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Raw readings that cleaning drops or keeps without a time, with the reason."""
     annotated = annotate_readings(raw, cfg)

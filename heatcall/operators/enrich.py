@@ -10,12 +10,15 @@ hottest key is one hour's calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcall import config as C
 from heatcall.config import DEFAULT, StudyConfig
 from heatcall.functions import bucket_label, bucket_order
+from heatcall.functions.times import with_minute
 from heatcall.operators.joins import broadcast_within
 
 _RT = "_reading_time"
@@ -30,9 +33,10 @@ _NO_KEY = "0001-01-01 00:00:01"
 _NO_KEY_MINUTES = 100_000
 
 
-def _call_key(key: str):
+def _call_key(key: Column | str):
+    key = F.col(key) if isinstance(key, str) else key
     minutes = F.pmod(F.xxhash64(C.IMPRESSION, "zipcode"), F.lit(_NO_KEY_MINUTES)).cast("int")
-    return F.coalesce(F.col(key), F.lit(_NO_KEY).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes))
+    return F.coalesce(key, F.lit(_NO_KEY).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes))
 
 
 def _reading_side(readings: DataFrame, row_bound: int, max_rows: int) -> DataFrame:
@@ -62,6 +66,65 @@ def enrich(
     return joined.select(*C.ENRICHED_COLUMNS)
 
 
+def closest_spans(readings: DataFrame, within: timedelta) -> DataFrame:
+    """For each reading time the span of times that are closest to it.
+
+    ``readings`` has ``reading_time`` and ``degree``.  A span begins just after
+    ``_after`` and ends with ``_until``; it reaches at most ``within`` from the reading,
+    and a time halfway between two readings belongs to the earlier one.  Spans don't
+    overlap.  Of several readings at one time the lowest degree counts.
+    """
+    times = readings.groupBy("reading_time").agg(F.min("degree").alias("degree"))
+    # Only readings up to twice as far away limit a span, so the readings are dealt to
+    # periods, each with copies of the readings close before and after it.
+    days = 1 + 4 * within // timedelta(days=1)
+    reach = F.lit(2 * within)
+
+    def period_of(time: Column) -> Column:
+        return F.floor(F.date_diff(F.to_date(time), F.lit("1970-01-01").cast("date")) / days)
+
+    own = period_of(F.col("reading_time"))
+    periods = F.array_distinct(F.array(period_of(F.col("reading_time") - reach), own, period_of(F.col("reading_time") + reach)))
+    dealt = times.withColumn("_own", own).withColumn("_period", F.explode(periods))
+    order = Window.partitionBy("_period").orderBy("reading_time")
+    time, earlier, later = F.col("reading_time"), F.lag("reading_time").over(order), F.lead("reading_time").over(order)
+    allowed, moment = F.lit(within), F.lit(timedelta(microseconds=1))
+    spans = dealt.select(
+        "*",
+        F.greatest(earlier + (time - earlier) / 2, time - allowed - moment).alias("_after"),
+        F.least(time + (later - time) / 2, time + allowed).alias("_until"),
+    )
+    return spans.filter(F.col("_period") == F.col("_own")).drop("_period", "_own")
+
+
+def enrich_closest(
+    calls: DataFrame,
+    readings: DataFrame,
+    within: timedelta = timedelta(hours=1),
+    row_bound: int = 0,
+    cfg: StudyConfig = DEFAULT,
+) -> DataFrame:
+    """Every call with the reading closest to its arrival, before or after it.
+
+    ``readings`` has ``reading_time`` and ``degree``, taken at any minute.  Each call
+    comes back once; without an arrival time, or a reading at most ``within`` away, its
+    reading is null.  As the readings' spans don't overlap, a call is in one at most, so
+    nothing has to be sorted or ranked among the calls: spans and calls meet by hour.
+    """
+    spans = closest_spans(readings, within)
+    hours = F.sequence(with_minute(F.col("_after"), 0), with_minute(F.col("_until"), 0), F.lit(timedelta(hours=1)))
+    side = broadcast_within(spans.withColumn("_hour", F.explode(hours)), row_bound, cfg.broadcast_max_rows)
+    arrival = F.col("arrive_time")
+    met = (_call_key(with_minute(arrival, 0)) == F.col("_hour")) & (arrival > F.col("_after")) & (arrival <= F.col("_until"))
+    return calls.join(side, met, "left").select(
+        *C.CLEAN_CALL_COLUMNS,
+        "reading_time",
+        "degree",
+        bucket_label(F.col("degree"), cfg.buckets).alias("bucket"),
+        bucket_order(F.col("degree"), cfg.buckets).alias("bucket_order"),
+    )
+
+
 def recover_lost_calls(calls: DataFrame, readings: DataFrame, row_bound: int = 0, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Enriched calls (historical rule) plus the calls that ``enrich`` loses, marked ``filled``.
 
@@ -115,7 +178,9 @@ def readings_without_calls(calls: DataFrame, readings: DataFrame, mode: str = C.
     """
     key = C.SNAP_KEYS[mode]
     call_hours = calls.select(_call_key(key).alias(_RT)).distinct()
-    return readings.join(call_hours, F.col("reading_time") == F.col(_RT), "left_anti")
+    # Compared null-safely, call keys need no not-null filter, which Catalyst would push
+    # into the scan of the calls with the whole time parser inlined.
+    return readings.join(call_hours, F.col("reading_time").eqNullSafe(F.col(_RT)), "left_anti")
 
 
 def join_loss(

@@ -8,6 +8,7 @@ published study; pass others to study another condition or area.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,13 @@ def enrich_calls_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study.load(spark, data_dir).enriched(C.NEAREST)
 
 
+def enrich_calls_closest_reading(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Each cleaned call with the reading closest to its arrival, taken at any minute."""
+    study = Study.load(spark, data_dir)
+    readings = cleaning.timed_degrees(study.tables.readings, study.cfg)
+    return enrich.enrich_closest(study.calls, readings, within, study.tables.readings_rows, study.cfg)
+
+
 def care_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched calls with a care category merging the heart groups."""
     return Study.load(spark, data_dir).care_enriched()
