@@ -1,4 +1,4 @@
-"""One spelling per condition label."""
+"""One spelling per condition label, and typing errors put right."""
 
 from __future__ import annotations
 
@@ -44,3 +44,66 @@ def repair_impressions(calls: DataFrame, lists: Lists) -> DataFrame:
         {"raw_impression": F.col(C.IMPRESSION), C.IMPRESSION: F.coalesce("standard", C.IMPRESSION)}
     ).drop(C.GROUP, C.CATEGORY_COL)
     return add_group_and_category(repaired, lists).select(*C.CLEAN_CALL_COLUMNS, "raw_impression")
+
+
+def _fragments(key: Column) -> Column:
+    """A label and what is left of it without one of its characters.
+
+    Labels one typing error apart share a fragment.
+    """
+    without = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(F.substring(key, F.lit(1), i - 1), F.substring(key, i + 1, F.length(key))))
+    return F.array_distinct(F.array_append(without, key))
+
+
+def _one_error_apart(a: Column, b: Column) -> Column:
+    """A character missing, added or replaced, or two neighbours swapped."""
+
+    def swapped(i: Column) -> Column:
+        pair = F.concat(F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)))
+        return F.concat(F.substring(a, F.lit(1), i - 1), pair, F.substring(a, i + 2, F.length(a))) == b
+
+    places = F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1)))
+    return (F.levenshtein(a, b) == 1) | ((F.length(a) == F.length(b)) & F.exists(places, swapped))
+
+
+def typing_errors(calls: DataFrame, lists: Lists) -> DataFrame:
+    """What each impression among the calls can mean.
+
+    Returns ``typed_impression``, its ``calls``, ``candidates`` (how many labels of the
+    study's lists it can be), those labels as ``options``, and ``corrected``, the label
+    if there is just one.  Labels are compared by ``label_key``.  A label that is listed
+    has itself as its one candidate.
+    """
+    used = calls.filter(F.col(C.IMPRESSION).isNotNull()).groupBy(F.col(C.IMPRESSION).alias("typed_impression")).agg(F.count("*").alias("calls"))
+    used = used.withColumn("typed_key", label_key(F.col("typed_impression")))
+    values = lists.lists.filter(F.col("list_name").isin(C.OTHER_IMPRESSION, C.CATEGORY)).select("value")
+    # Spellings of one key are one label; a typed one of them stays as it is.
+    listed = values.groupBy(label_key(F.col("value")).alias("key")).agg(F.min("value").alias("value"), F.collect_set("value").alias("spellings"))
+    listed = listed.filter("key != ''")
+    longest = broadcast_within(listed.agg(F.max(F.length("key")).alias("longest")), 1, lists.max_rows)
+    equal = used.join(broadcast_within(listed, lists.row_bound, lists.max_rows), F.col("typed_key") == F.col("key"), "left")
+    same = F.when(F.array_contains("spellings", F.col("typed_impression")), F.col("typed_impression")).otherwise(F.col("value"))
+    equal = equal.select("typed_impression", "calls", "typed_key", same.alias("same"))
+    # Only labels short enough to be one error away are cut into fragments.
+    strays = equal.filter("same is null").join(longest, F.length("typed_key") <= F.col("longest") + 1)
+    strays = strays.select("typed_impression", "typed_key", F.explode(_fragments(F.col("typed_key"))).alias("fragment"))
+    parts = listed.select("key", "value", F.explode(_fragments(F.col("key"))).alias("fragment"))
+    met = strays.join(parts, "fragment").select("typed_impression", "typed_key", "key", "value").distinct()
+    near = met.filter(_one_error_apart(F.col("typed_key"), F.col("key"))).groupBy("typed_impression").agg(F.sort_array(F.collect_set("value")).alias("near"))
+    options = F.coalesce(F.when(F.col("same").isNotNull(), F.array("same")), "near", F.array().cast("array<string>"))
+    found = equal.join(near, "typed_impression", "left").select("typed_impression", "calls", F.size(options).alias("candidates"), options.alias("options"))
+    return found.withColumn("corrected", F.when(F.col("candidates") == 1, F.get("options", F.lit(0))))
+
+
+def correct_typing_errors(calls: DataFrame, errors: DataFrame, lists: Lists) -> DataFrame:
+    """Cleaned calls with the labels that ``typing_errors`` found, and groups and categories to match.
+
+    ``typed_impression`` keeps the label as typed, and ``candidates`` says how many
+    listed labels it can be; it is only changed if there is just one.
+    """
+    known = errors.select(F.col("typed_impression").alias("_typed"), "candidates", "corrected")
+    joined = calls.join(broadcast_within(known, known.count(), lists.max_rows), F.col(C.IMPRESSION) == F.col("_typed"), "left")
+    corrected = joined.withColumns(
+        {"typed_impression": F.col(C.IMPRESSION), C.IMPRESSION: F.coalesce("corrected", C.IMPRESSION), "candidates": F.coalesce("candidates", F.lit(0))}
+    ).drop(C.GROUP, C.CATEGORY_COL)
+    return add_group_and_category(corrected, lists).select(*C.CLEAN_CALL_COLUMNS, "typed_impression", "candidates")

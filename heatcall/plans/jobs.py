@@ -11,13 +11,15 @@ so the export and the returned rows come from one computation.
 
 from __future__ import annotations
 
+import hashlib
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import audit, cleaning, summaries
+from heatcall.operators import audit, cleaning, spelling, summaries
+from heatcall.operators.labels import Lists
 from heatcall.plans import reports
 from heatcall.plans.stages import input_fingerprint, run_stages
 from heatcall.plans.study import Study
@@ -32,6 +34,12 @@ def job_root(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{storage.work_root(spark)}/heatcall/{job}/{input_fingerprint(spark, data_dir)}"
 
 
+def dataset_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of a job that goes on from its earlier runs over ``data_dir``, whatever has changed there."""
+    name = data_dir.rstrip("/")
+    return f"{storage.work_root(spark)}/heatcall/{job}/{storage.slug(name.rsplit('/', 1)[-1])}-{hashlib.sha1(name.encode()).hexdigest()[:12]}"
+
+
 def new_run(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{job_root(spark, job, data_dir)}/{storage.new_run_name()}"
 
@@ -136,17 +144,24 @@ def resume_study_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFram
 def ingest_audit_by_extract(
     spark: SparkSession, data_dir: str, expected_extracts: Sequence[str] | None = None
 ) -> DataFrame:
-    """Audit each raw extract; fail when an expected extract has no rows."""
+    """Audit each raw extract; fail when an expected extract has no rows.
+
+    Expected are the extracts of the last audit of ``data_dir`` that passed, unless
+    others are named.
+    """
+    root = dataset_root(spark, "audits", data_dir)
+    last = storage.latest_complete_run(spark, root)
+    if expected_extracts is None and last:
+        expected_extracts = [r["source_file"] for r in spark.read.parquet(last).select("source_file").collect()]
     result = audit.audit_extracts(Study.load(spark, data_dir).tables.calls).checkpoint(eager=True)
-    if expected_extracts is not None:
-        audit.require_nonempty_extracts(result, expected_extracts)
-    return result
+    audit.require_nonempty_extracts(result, expected_extracts or [])
+    return save_table(spark, result, f"{root}/{storage.new_run_name()}")
 
 
 def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the extracts into the table of current versions, and return it."""
     calls = Study.load(spark, data_dir).tables.calls
-    return upsert_extracts(spark, job_root(spark, "amendments", data_dir), calls)
+    return upsert_extracts(spark, dataset_root(spark, "amendments", data_dir), calls)
 
 
 def upsert_extracts(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
@@ -190,9 +205,9 @@ def whole_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_matrices(Study.from_stages(load_tables(spark, data_dir), saved))
 
 
-def ingest_call_extracts(spark: SparkSession, folder: str, out: str, split_files: bool = False) -> DataFrame:
+def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Land every CSV extract under ``folder`` as one Parquet table at ``out``."""
-    return save_table(spark, extracts.read_call_extracts(spark, extracts.list_extracts(spark, folder), split_files), out)
+    return save_table(spark, extracts.read_call_extracts(spark, extracts.list_extracts(spark, folder)), out)
 
 
 def ingest_weather_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -203,3 +218,14 @@ def ingest_weather_workbooks(spark: SparkSession, folder: str, out: str) -> Data
 def clean_readings_from_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Clean the readings of every workbook under ``folder`` and save them at ``out``."""
     return save_table(spark, cleaning.clean_readings(workbooks.read_workbooks(spark, folder, C.RAW_READING_COLUMNS)), out)
+
+
+def correct_misspelled_labels(spark: SparkSession, calls: DataFrame, lists: Lists, out: str) -> DataFrame:
+    """Correct typing errors in the labels of cleaned calls, which are saved under ``out``.
+
+    Labels that could mean several conditions stay as typed and are listed in
+    ``out/review``, with those conditions and the number of calls.
+    """
+    errors = spelling.typing_errors(calls, lists).checkpoint()
+    write_parquet(errors.filter("candidates > 1").select("typed_impression", "calls", "options"), f"{out}/review")
+    return save_table(spark, spelling.correct_typing_errors(calls, errors, lists), f"{out}/corrected")

@@ -136,6 +136,28 @@ LEFT JOIN (SELECT value, target FROM value_lists WHERE list_name = 'care_categor
 """
 
 
+CALL_COUNTS_CUBE = STUDY_BASE + """, labelled AS (
+    SELECT e.*, CASE WHEN cc.value IS NOT NULL THEN cc.target ELSE e.primary_impression_group END AS care
+    FROM enriched e
+    LEFT JOIN (SELECT value, target FROM value_lists WHERE list_name = 'care_category') cc
+        ON e.primary_impression_group = cc.value
+),
+leveled AS (
+    SELECT 'all' AS level, 'all' AS label, zipcode, bucket FROM labelled
+    UNION ALL SELECT 'impression', primary_impression, zipcode, bucket FROM labelled
+    UNION ALL SELECT 'group', primary_impression_group, zipcode, bucket FROM labelled
+    UNION ALL SELECT 'category', primary_impression_category, zipcode, bucket FROM labelled
+    UNION ALL SELECT 'care_category', care, zipcode, bucket FROM labelled
+),
+areas AS (SELECT * FROM leveled UNION ALL SELECT level, label, NULL, bucket FROM leveled),
+counted AS (SELECT level, label, zipcode, bucket, count(*) AS calls FROM areas GROUP BY ALL)
+SELECT c.*, h.hours, CAST(h.hours AS DOUBLE) / c.calls AS hours_per_call, 100.0 * c.calls / t.calls AS percent
+FROM counted c
+LEFT JOIN hours h ON c.bucket IS NOT DISTINCT FROM h.bucket
+JOIN counted t ON t.level = 'all' AND t.zipcode IS NOT DISTINCT FROM c.zipcode AND t.bucket IS NOT DISTINCT FROM c.bucket
+"""
+
+
 def _cells_sql(source: str, keys: list[str]) -> str:
     key_list = ", ".join(keys)
     return f"cells AS (SELECT {key_list}, bucket, count(*) AS calls FROM {source} GROUP BY {key_list}, bucket)"
@@ -432,6 +454,7 @@ BY_QUERY = {
     "enrich_calls": ENRICHED_CALLS,
     "enrich_calls_nearest": ENRICHED_CALLS_NEAREST,
     "care_categories": CARE_CATEGORIES,
+    "call_counts_cube": CALL_COUNTS_CUBE,
     "quarantine_call_records": QUARANTINED_CALLS,
     "quarantine_readings": QUARANTINED_READINGS,
     "ratio_by_group": RATIO_BY_GROUP,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import adjusted, audit, cleaning, enrich, heat_waves, series, spelling, summaries, temperature_effect
+from heatcall.operators import adjusted, audit, cleaning, cube, enrich, heat_waves, series, spelling, summaries, temperature_effect
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans.study import Study
 
@@ -308,7 +308,6 @@ def readings_with_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.readings_with_conflicts(Study.load(spark, data_dir).readings)
 
 
-
 def recover_lost_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched calls, and those without a reading at their day's mean degree."""
     study = Study.load(spark, data_dir)
@@ -335,6 +334,12 @@ def temperature_effect_by_category(spark: SparkSession, data_dir: str) -> DataFr
     return temperature_effect.effect_by_category(study.calls, study.readings, study.cfg.reading_minute)
 
 
+def call_counts_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and hours per call for every label level, area and bucket at once."""
+    study = Study.load(spark, data_dir)
+    return cube.with_measures(cube.counts_cube(study.enriched(), study.lists), study.hours)
+
+
 # ---- audits and the hourly series ----------------------------------------------------
 
 

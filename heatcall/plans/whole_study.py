@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import matrix
-from heatcall.operators.labels import add_care_category
+from heatcall.operators import cube, matrix
+from heatcall.operators.cube import ALL
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans import reports
 
-ALL = "all"
+LEVEL_OF = {ALL: ALL, **{column: level for level, column in cube.LEVELS.items()}}
 _CARE = LabelFilter(C.CARE_CATEGORY_COL, only=reports.CARE_FOCUS)
 
 
@@ -45,23 +45,20 @@ TEN_BUCKETS = ("percent_by_group", "percent_all_calls")
 def all_matrices(study) -> DataFrame:
     """Every cell of ``MATRICES``: ``report``, ``zipcode``, ``label``, ``bucket``, ``value``.
 
-    The calls are read once, to count them by area, label and bucket; each matrix
-    adds up those counts.
+    The calls are read and counted once, by ``counts_cube``, and each matrix picks its
+    level and areas from those counts.
     """
-    labels = ["zipcode", C.IMPRESSION, C.GROUP, C.CATEGORY_COL]
-    counts = add_care_category(matrix.cell_counts(study.enriched(), labels), study.lists)
-    counts = counts.withColumn(ALL, F.lit(ALL)).checkpoint()
+    counts = cube.counts_cube(study.enriched(), study.lists).checkpoint()
     hours = study.hours.checkpoint()
 
     def cells(report: str, label: str, measure: str, kept: LabelFilter, areas: tuple[str, ...] | None) -> DataFrame:
-        keys = [label] if areas is CITY_WIDE else ["zipcode", label]
-        rows = counts.filter(F.col("zipcode").isin(list(areas))) if areas else counts
-        summed = rows.groupBy(*keys, "bucket").agg(F.sum("calls").alias("calls"))
+        rows = counts.filter((F.col("level") == LEVEL_OF[label]) & (F.col("citywide") == (areas is CITY_WIDE)))
+        if areas:
+            rows = rows.filter(F.col("zipcode").isin(list(areas)))
         shown = study.cfg.percent_buckets if report in TEN_BUCKETS else study.cfg.matrix_buckets
-        long = matrix.long_measure(summed, hours, keys, measure, shown, kept)
-        area = F.lit(None).cast("string") if areas is CITY_WIDE else F.col("zipcode")
+        long = matrix.long_measure(rows.withColumnRenamed("label", label), hours, ["zipcode", label], measure, shown, kept)
         return long.filter(F.col("bucket").isin(shown) & F.col("value").isNotNull()).select(
-            F.lit(report).alias("report"), area.alias("zipcode"), F.col(label).alias("label"), "bucket", "value"
+            F.lit(report).alias("report"), "zipcode", F.col(label).alias("label"), "bucket", "value"
         )
 
     return reduce(DataFrame.union, [cells(*row) for row in MATRICES])

@@ -168,7 +168,7 @@ def test_readers_find_the_newest_complete_run(spark, small_dir):
     jobs.calls_per_bucket(spark, small_dir)
     root = jobs.job_root(spark, "bucket_counts", small_dir)
     newest = sorted(storage.list_dirs(spark, root))[-1]
-    sinks.write_parquet(spark.range(1), f"{root}/run-99991231T235959-stopped/all")
+    sinks.write_parquet(spark.range(1), f"{root}/run-99991231T235959-{storage.new_run_name()[-12:]}/all")
     assert storage.latest_complete_run(spark, root).endswith(newest)
 
 

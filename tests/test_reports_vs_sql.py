@@ -20,6 +20,7 @@ REPORTS = {
     "enrich_calls": reports.enrich_calls,
     "enrich_calls_nearest": reports.enrich_calls_nearest,
     "care_categories": reports.care_categories,
+    "call_counts_cube": reports.call_counts_cube,
     "quarantine_call_records": reports.quarantine_call_records,
     "quarantine_readings": reports.quarantine_readings,
     "ratio_by_group": reports.ratio_by_group,
