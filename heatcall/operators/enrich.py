@@ -33,7 +33,8 @@ _NO_KEY = "0001-01-01 00:00:01"
 _NO_KEY_MINUTES = 100_000
 
 
-def _call_key(key: Column | str):
+def call_key(key: Column | str) -> Column:
+    """A call's time key for joins: never null, and never equal to a reading's if it is missing."""
     key = F.col(key) if isinstance(key, str) else key
     minutes = F.pmod(F.xxhash64(C.IMPRESSION, "zipcode"), F.lit(_NO_KEY_MINUTES)).cast("int")
     return F.coalesce(key, F.lit(_NO_KEY).cast("timestamp_ntz") + F.make_dt_interval(mins=minutes))
@@ -62,7 +63,7 @@ def enrich(
     """
     key = C.SNAP_KEYS[mode]
     side = _reading_side(readings, row_bound, max_rows)
-    joined = calls.join(side, _call_key(key) == F.col(_RT), "inner")
+    joined = calls.join(side, call_key(key) == F.col(_RT), "inner")
     return joined.select(*C.ENRICHED_COLUMNS)
 
 
@@ -115,7 +116,7 @@ def enrich_closest(
     hours = F.sequence(with_minute(F.col("_after"), 0), with_minute(F.col("_until"), 0), F.lit(timedelta(hours=1)))
     side = broadcast_within(spans.withColumn("_hour", F.explode(hours)), row_bound, cfg.broadcast_max_rows)
     arrival = F.col("arrive_time")
-    met = (_call_key(with_minute(arrival, 0)) == F.col("_hour")) & (arrival > F.col("_after")) & (arrival <= F.col("_until"))
+    met = (call_key(with_minute(arrival, 0)) == F.col("_hour")) & (arrival > F.col("_after")) & (arrival <= F.col("_until"))
     return calls.join(side, met, "left").select(
         *C.CLEAN_CALL_COLUMNS,
         "reading_time",
@@ -135,7 +136,7 @@ def recover_lost_calls(calls: DataFrame, readings: DataFrame, row_bound: int = 0
     key = F.col(C.SNAP_KEYS[C.LEGACY])
     side = _reading_side(readings, row_bound, cfg.broadcast_max_rows).drop("bucket", "bucket_order")
     days = readings.groupBy(F.to_date("reading_time").alias("_day")).agg(F.bround(F.avg("degree")).cast("int").alias("_mean"))
-    joined = calls.join(side, _call_key(C.SNAP_KEYS[C.LEGACY]) == F.col(_RT), "left").join(
+    joined = calls.join(side, call_key(C.SNAP_KEYS[C.LEGACY]) == F.col(_RT), "left").join(
         broadcast_within(days, row_bound, cfg.broadcast_max_rows), F.to_date(key) == F.col("_day"), "left"
     )
     filled = joined.withColumn("filled", F.col(_RT).isNull()).withColumn("degree", F.coalesce("degree", "_mean"))
@@ -177,7 +178,7 @@ def readings_without_calls(calls: DataFrame, readings: DataFrame, mode: str = C.
     so only distinct hours cross the network, never call rows.
     """
     key = C.SNAP_KEYS[mode]
-    call_hours = calls.select(_call_key(key).alias(_RT)).distinct()
+    call_hours = calls.select(call_key(key).alias(_RT)).distinct()
     # Compared null-safely, call keys need no not-null filter, which Catalyst would push
     # into the scan of the calls with the whole time parser inlined.
     return readings.join(call_hours, F.col("reading_time").eqNullSafe(F.col(_RT)), "left_anti")
