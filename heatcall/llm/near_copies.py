@@ -19,13 +19,12 @@ each pair of blocks is compared in a task of bounded size, so no candidate is le
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcall.llm.components import components
@@ -39,6 +38,7 @@ PICKED_SHORT = 2
 SIMILARITY = 0.8
 FEW = 16  # texts of a key that all meet at once
 BLOCK = 128  # texts in a block
+SLICE = 4096  # shingles counted at once in a pair of blocks
 TOP = np.uint64(2**64 - 1)
 
 
@@ -105,21 +105,25 @@ def text_keys(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys[np.argsort(rows, kind="stable")].reshape(-1)))
 
 
+def words_hash(text: Column) -> Column:
+    """A 64-bit hash of the words of a text, which texts with the same words share."""
+    return F.xxhash64(F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")))
+
+
 def sketch_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``digest`` of the words, number of shingles and keys of every text."""
-    schema = f"id {docs.schema[key].dataType.simpleString()}, digest binary, shingles long, keys array<long>"
+    """The key as ``row_id``, ``id`` (the hash of its words), number of shingles and keys of every text."""
+    schema = f"row_id {docs.schema[key].dataType.simpleString()}, id long, shingles long, keys array<long>"
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in in_parts(batch.column(1)):
+            for texts in in_parts(batch.column(2)):
                 hashes, sizes = shingle_hashes(*split_words(texts))
-                digests = [hashlib.blake2b(b" ".join((t or "").encode().split()), digest_size=16).digest() for t in texts.to_pylist()]
-                ids = batch.column(0).slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(digests), pa.array(sizes), text_keys(hashes, sizes)], ["id", "digest", "shingles", "keys"])
+                ids = [batch.column(i).slice(done, len(texts)) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(sizes), text_keys(hashes, sizes)], ["row_id", "id", "shingles", "keys"])
                 done += len(texts)
 
-    return docs.select(key, text).mapInArrow(sketch, schema)
+    return docs.select(key, words_hash(F.col(text)), text).mapInArrow(sketch, schema)
 
 
 def aligned(a: list, b: list, reach: int) -> int:
@@ -168,25 +172,37 @@ def verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(second, "b").join(first, "a").filter(F.arrow_udf(similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+def shared_shingles(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each pair of texts has in common, counted for a slice of the shingles at a time."""
+    _, codes, seen = np.unique(hashes, return_inverse=True, return_counts=True)
+    rows, inside = np.repeat(np.arange(len(sizes)), sizes), (seen > 1)[codes]
+    rows, codes = rows[inside], (np.cumsum(seen > 1) - 1)[codes[inside]]
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    for first in range(0, int(codes.max(initial=-1)) + 1, SLICE):
+        low, high = np.searchsorted(codes, [first, first + SLICE])
+        held = np.zeros((len(sizes), SLICE), np.float32)
+        held[rows[low:high], codes[low:high] - first] = 1
+        common += held @ held.T
+    return common
+
+
 def compare_blocks(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Links between the classes of each bucket: ``members`` has bucket, id, label and n, the bucket's texts.
 
     Returns only as many links as it takes to join the classes that belong together.
     """
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # Texts are dealt over the tasks first, as each is repeated for all blocks of its bucket.
+    dealt = members.repartition("id").withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "label")
     kind = members.schema["id"].dataType.simpleString()
 
     def compare(block: pa.Table) -> pa.Table:
         texts = block["text"].combine_chunks()
         hashes, sizes = shingle_hashes(*split_words(texts))
-        found, codes, seen = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = seen > 1
-        held = np.zeros((len(texts), int(shared.sum())), np.float32)
-        rows, inside = np.repeat(np.arange(len(sizes)), sizes), shared[codes]
-        held[rows[inside], (np.cumsum(shared) - 1)[codes[inside]]] = 1
-        common = held @ held.T
+        common = shared_shingles(hashes, sizes)
         # Texts can't align more shingles than they share.
         a, b = np.nonzero(np.triu(common >= least * (sizes[:, None] + sizes - common), 1))
         ids, classes = block["id"].to_pylist(), np.unique(np.array(block["label"].to_pylist()), return_inverse=True)[1]
@@ -200,22 +216,17 @@ def compare_blocks(members: DataFrame, texts: DataFrame, least: float) -> DataFr
     return pairs.join(texts, "id").groupBy("bucket", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
-def find_near_copies(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The class of every document.
-
-    Returns the key, ``class_id`` (the lowest key in its class) and ``kept`` (true
-    for that document).  A document without near copies is its own class.  Null
-    texts count as empty, and texts with the same words are near copies, also those
-    with fewer than five.  A document with a null key belongs to the class of
-    another with the same words, if there is one, and stays.
-    """
+def classify(docs: DataFrame, least: float, key: str, text: str) -> DataFrame:
+    """``row_id`` (the key), ``id`` (the hash of its words) and ``label`` of the class of every row."""
     sketches = sketch_texts(docs, key, text).checkpoint()
-    one = sketches.filter("id is not null").groupBy("digest").agg(F.min(F.struct("id", "shingles", "keys")).alias("one")).select("digest", "one.*").checkpoint()
+    # Texts stand for their words alone, so that keys may repeat.
+    one = sketches.filter("row_id is not null").groupBy("id").agg(F.min(F.struct("row_id", "shingles", "keys")).alias("one")).select("id", "one.*").checkpoint()
     listed = one.select("id", "shingles", F.explode("keys").alias("bucket"))
     shared = listed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lowest")).filter("n > 1")
     members = listed.join(shared, "bucket").checkpoint()
-    texts = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    texts = texts.join(members.select("id").distinct(), "id", "left_semi")
+    texts = docs.select(F.col(key).alias("row_id"), words_hash(F.col(text)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    wanted = one.select("row_id", "id").join(members.select("id").distinct(), "id", "left_semi")
+    texts = texts.join(wanted, ["row_id", "id"], "left_semi").select("id", "text")
 
     one_side, other_side = (members.select("bucket", "n", "lowest", F.col("id").alias(i), F.col("shingles").alias(f"shingles_{i}")) for i in "ab")
     few = one_side.filter(F.col("n") <= FEW).join(other_side.select("bucket", "b", "shingles_b"), "bucket")
@@ -227,13 +238,41 @@ def find_near_copies(docs: DataFrame, least: float = SIMILARITY, key: str = "doc
     classed = members.filter(F.col("n") > FEW).join(labels, "id", "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label")).checkpoint()
     open_ = classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("bucket")
     labels = components(links.union(compare_blocks(classed.join(open_, "bucket"), texts, least)))
-    classes = one.select("digest", "id").join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("class_id"))
-    return sketches.join(classes, "digest", "left").select(
-        F.col("id").alias(key), "class_id", F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept")
-    )
+    return sketches.select("row_id", "id").join(labels, "id", "left").select("row_id", "id", F.coalesce("label", "id").alias("label")).checkpoint()
+
+
+def find_near_copies(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The class of every document.
+
+    Returns the key, ``class_id`` (the lowest key in its class) and ``kept`` (true
+    for that document).  A document without near copies is its own class.  Null
+    texts count as empty, and texts with the same words are near copies, also those
+    with fewer than five.  A document with a null key belongs to the class of
+    another with the same words, if there is one, and stays.  Rows with the same key
+    and other words are documents of their own.
+    """
+    return _decide(classify(docs, least, key, text)).select(F.col("row_id").alias(key), "class_id", "kept")
+
+
+def _decide(classes: DataFrame) -> DataFrame:
+    """Of each class, the row with the lowest key stays, and those without a key."""
+    row = F.struct("row_id", "id")
+    first = classes.groupBy("label").agg(F.min(F.when(F.col("row_id").isNotNull(), row)).alias("first"))
+    kept = F.col("row_id").isNull() | (row == F.col("first"))
+    return classes.join(first, "label").select("row_id", "id", F.col("first.row_id").alias("class_id"), kept.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, least: float = SIMILARITY, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``find_near_copies`` keeps, with all their columns."""
-    dropped = find_near_copies(docs, least, key, text).filter("not kept").select(key)
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that ``find_near_copies`` keeps, with all their columns.
+
+    Of rows with the same key and the same words, one stays.
+    """
+    decided = _decide(classify(docs, least, key, text)).filter("row_id is not null").checkpoint()
+    repeated = decided.filter("kept").groupBy("row_id", "id").count().filter("count > 1").select("row_id", "id").checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_id"), words_hash(F.col(text)).alias("id"))
+    gone = decided.filter("not kept").select("row_id", "id")
+    if repeated.isEmpty():
+        return rows.join(gone, ["row_id", "id"], "left_anti").select("row.*")
+    number = F.row_number().over(Window.partitionBy("row_id", "id").orderBy(F.xxhash64("row")))
+    one = rows.join(repeated, ["row_id", "id"], "left_semi").withColumn("number", number).filter("number = 1")
+    return rows.join(gone.union(repeated), ["row_id", "id"], "left_anti").select("row.*").union(one.select("row.*"))

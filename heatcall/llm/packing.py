@@ -62,6 +62,8 @@ def cut_documents(
             columns += [pa.array(c, pa.int64()) for c in (starts, lengths, sums)]
             names = [key, "piece", "start", "length", "ids_crc32"]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary())] * with_ids, names + ["ids"] * with_ids)
+        # Workers live on after their tasks; later stages need the room.
+        encoder.cache_clear()
 
     return docs.select(key, text).mapInArrow(cut, schema)
 
