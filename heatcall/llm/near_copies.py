@@ -37,7 +37,7 @@ SHORT = 40  # texts with fewer shingles get further keys
 PICKED_SHORT = 2
 SIMILARITY = 0.8
 FEW = 16  # texts of a key that all meet at once
-BLOCK = 128  # texts in a block
+BLOCK = 300_000  # shingles of a block's texts, some 2 MB
 SLICE = 4096  # shingles counted at once in a pair of blocks
 TOP = np.uint64(2**64 - 1)
 
@@ -189,11 +189,11 @@ def shared_shingles(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def compare_blocks(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links between the classes of each bucket: ``members`` has bucket, id, label and n, the bucket's texts.
+    """Links between the classes of each bucket: ``members`` has bucket, id, label and total, the shingles of the bucket's texts.
 
     Returns only as many links as it takes to join the classes that belong together.
     """
-    blocks = F.ceil(F.col("n") / BLOCK)
+    blocks = F.ceil(F.col("total") / BLOCK)
     # Texts are dealt over the tasks first, as each is repeated for all blocks of its bucket.
     dealt = members.repartition("id").withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     pairs = dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "label")
@@ -222,7 +222,7 @@ def classify(docs: DataFrame, least: float, key: str, text: str) -> DataFrame:
     # Texts stand for their words alone, so that keys may repeat.
     one = sketches.filter("row_id is not null").groupBy("id").agg(F.min(F.struct("row_id", "shingles", "keys")).alias("one")).select("id", "one.*").checkpoint()
     listed = one.select("id", "shingles", F.explode("keys").alias("bucket"))
-    shared = listed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("lowest")).filter("n > 1")
+    shared = listed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("shingles").alias("total"), F.min("id").alias("lowest")).filter("n > 1")
     members = listed.join(shared, "bucket").checkpoint()
     texts = docs.select(F.col(key).alias("row_id"), words_hash(F.col(text)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     wanted = one.select("row_id", "id").join(members.select("id").distinct(), "id", "left_semi")
@@ -235,7 +235,7 @@ def classify(docs: DataFrame, least: float, key: str, text: str) -> DataFrame:
     links = verified(met.select("a", "b").distinct(), texts, least).checkpoint()
 
     labels = components(links)
-    classed = members.filter(F.col("n") > FEW).join(labels, "id", "left").select("bucket", "id", "n", F.coalesce("label", "id").alias("label")).checkpoint()
+    classed = members.filter(F.col("n") > FEW).join(labels, "id", "left").select("bucket", "id", "total", F.coalesce("label", "id").alias("label")).checkpoint()
     open_ = classed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("bucket")
     labels = components(links.union(compare_blocks(classed.join(open_, "bucket"), texts, least)))
     return sketches.select("row_id", "id").join(labels, "id", "left").select("row_id", "id", F.coalesce("label", "id").alias("label")).checkpoint()
