@@ -61,7 +61,7 @@ def test_calls_are_aggregated_before_any_shuffle(spark, small_dir, name):
 def test_calls_without_a_time_are_spread_over_join_keys(spark):
     # Made-up calls without a time, of different kinds.
     calls = spark.createDataFrame([(None, f"kind {i}", "21201") for i in range(50)], "temp_time_legacy timestamp_ntz, primary_impression string, zipcode string")
-    keys = [r[0] for r in calls.select(enrich._call_key("temp_time_legacy")).collect()]
+    keys = [r[0] for r in calls.select(enrich.call_key("temp_time_legacy")).collect()]
     assert len(set(keys)) > 40 and all(k.second == 1 for k in keys)
 
 
