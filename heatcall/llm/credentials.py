@@ -1,18 +1,21 @@
 """Secret scans: known credential patterns, and strings that look random.
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings.
-Their values, and all other long runs of key characters, are the labelled samples
-of two character Markov models.  A run outside the patterns' matches is a secret
-too if the model of secrets explains it far better than that of ordinary strings.
+Their values are the labelled samples of one character Markov model, and all words
+too short to be a key are those of another.  A long run of key characters outside
+the patterns' matches is a secret too if the model of secrets explains it far better
+than that of ordinary words.  No run is judged by a model that has learned from it,
+so keys are found however many there are.
 
 Everything is a Spark expression; only the models' transition counts, at most two
-for each pair of ASCII characters, pass through the driver.
+for each pair of letters or digits, pass through the driver.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +30,13 @@ PATTERNS = (
 # What a text must hold for any pattern to match; texts without it are passed over.
 SIGNS = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA|[0-9a-f]{24}"
 RANDOM = "random"
-RUN = "[A-Za-z0-9+/_=-]{16,}"
-CHARACTERS = 66
-SMOOTHING = 0.5
+KEY_CHARACTERS = "A-Za-z0-9+/_=-"
+SHORTEST_RUN = 16
+RUN = f"[{KEY_CHARACTERS}]{{{SHORTEST_RUN},}}"
+# Signs between letters and digits join ordinary words too, so they tell nothing.
+ALPHABET = [ord(c) for c in string.digits + string.ascii_letters]
+# Keys may hold any letter or digit; words hold those that they were seen with.
+SMOOTHING = {True: 0.5, False: 0.1}
 BACKOFF = 5.0
 # Natural logarithm of how much likelier a run must be as a secret.
 LEAST_RATIO = math.log(1000)
@@ -78,29 +85,33 @@ def transitions(run: Column) -> Column:
 def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character transition from labelled strings.
 
-    ``samples`` has ``value`` and ``secret`` (boolean).  Without samples of one
-    kind, its model is that of evenly random characters.
+    ``samples`` has ``value`` and ``secret`` (boolean).  A value counts once, however
+    many copies it has.  Without samples of one kind, its model is that of evenly
+    random characters.  Transitions from or to other signs have a ratio of 0.
     """
-    # Copies are counted first, and a value counts once for each thing it holds.
-    values = samples.groupBy("secret", "value").count().withColumn("pairs", F.filter(transitions(F.col("value")), lambda p: p.between(0, 128**2 - 1)))
-    seconds = F.transform("pairs", lambda p: p % 128 + 128**2)
-    held = values.select("secret", "count", F.explode(F.array_distinct(F.concat("pairs", seconds))).alias("code"))
+    pairs = F.filter(transitions(F.col("value")), lambda p: p.between(0, 128**2 - 1))
+    held = samples.distinct().select("secret", F.explode(F.array_distinct(pairs)).alias("pair"))
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    for row in held.groupBy("secret", "code").agg(F.sum("count").alias("n"), F.max("count").alias("most")).collect():
-        # The runs to be scored are among the ordinary samples; none may vouch for itself, however many copies it has.
-        counts[row["secret"]][row["code"]] = row["n"] - (0 if row["secret"] else row["most"])
+    for row in held.groupBy("secret", "pair").count().collect():
+        counts[row["secret"]][row["pair"]] = row["count"]
     ratios = [0.0] * 128**2
     for secret, seen in counts.items():
-        common = [seen.get(128**2 + second, 0) + SMOOTHING for second in range(128)]
-        after = [sum(seen.get(first * 128 + second, 0) for second in range(128)) for first in range(128)]
-        total = sum(common) + SMOOTHING * (CHARACTERS - 128)
-        for pair in range(128**2):
-            # Transitions seen seldom fall back on how common the second character is.
-            chance = (seen.get(pair, 0) + BACKOFF * common[pair % 128] / total) / (after[pair // 128] + BACKOFF)
-            ratios[pair] += math.log(chance) if secret else -math.log(chance)
+        common = {second: sum(seen.get(first * 128 + second, 0) for first in ALPHABET) + SMOOTHING[secret] for second in ALPHABET}
+        total = sum(common.values())
+        for first in ALPHABET:
+            after = sum(seen.get(first * 128 + second, 0) for second in ALPHABET)
+            for second in ALPHABET:
+                # Transitions seen seldom fall back on how common the second character is.
+                chance = (seen.get(first * 128 + second, 0) + BACKOFF * common[second] / total) / (after + BACKOFF)
+                ratios[first * 128 + second] += math.log(chance) if secret else -math.log(chance)
     return ratios
 
 
+def short_words(content: Column) -> Column:
+    """Runs of key characters that are too short to be judged."""
+    return F.filter(F.split(content, f"[^{KEY_CHARACTERS}]+"), lambda w: F.length(w).between(2, SHORTEST_RUN - 1))
+
+
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", least_ratio: float = LEAST_RATIO) -> DataFrame:
     """Spans of secrets in every text.
 
@@ -122,7 +133,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", least
     found = found.withColumn("runs", apart).checkpoint()
 
     secret = found.select(F.explode("known.value").alias("value"), F.lit(True).alias("secret"))
-    ordinary = found.select(F.explode("runs.value").alias("value"), F.lit(False).alias("secret"))
+    ordinary = docs.select(F.explode(short_words(content)).alias("value"), F.lit(False).alias("secret"))
     ratios = F.from_json(F.lit(json.dumps(fit_ratios(secret.union(ordinary)))), "array<double>")
 
     def ratio(run: Column) -> Column:
