@@ -7,9 +7,11 @@ so far lose price, and a knapsack over the prices gives the next pattern.  Whole
 multiples of the patterns are used, and what rounding leaves is packed best-fit,
 the longest pieces first.
 
-The plan depends only on the counts of at most ``capacity`` lengths, so it is made
-in the driver.  Pieces are numbered within their length and take their places by a
-join with the plan.
+Documents may be dealt into parts, such as the files of a table in training order.
+Each part is packed by itself, and its sequences come before those of the next, so
+training meets the documents in about their order.  A part's plan depends only on
+the counts of at most ``capacity`` lengths.  Pieces are numbered within their length
+and take their places by a join with the plan.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcall.llm.exact_copies import shuffle_partitions
@@ -31,17 +34,24 @@ Pattern = dict[int, int]
 
 
 def cut_documents(
-    docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end_id: int = END_ID, key: str = "doc_id", text: str = "text", with_ids: bool = False
+    docs: DataFrame,
+    ranks_file: str,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    key: str = "doc_id",
+    text: str = "text",
+    with_ids: bool = False,
+    part: Column | None = None,
 ) -> DataFrame:
     """Pieces of every document: its ids, then ``end_id``, at most ``capacity`` at a time.
 
-    Returns the key, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted,
-    ``ids`` (little-endian unsigned 32-bit).  Only the first piece of a cut document
+    Returns the key, ``piece``, ``start``, ``length``, ``ids_crc32``, ``part`` (text; the
+    same for all documents unless given) and, if wanted, ``ids`` (little-endian unsigned 32-bit).  Only the first piece of a cut document
     may be shorter than the others.  A null text counts as empty.
     """
     end = np.array([end_id], "<u4").tobytes()
     key_type = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {key_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    schema = f"`{key}` {key_type}, piece int, start long, length long, ids_crc32 long, part string" + ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file).ids
@@ -58,14 +68,15 @@ def cut_documents(
                     if with_ids:
                         kept.append(part)
                     start, piece = start + length, piece + 1
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32())]
-            columns += [pa.array(c, pa.int64()) for c in (starts, lengths, sums)]
-            names = [key, "piece", "start", "length", "ids_crc32"]
+            places = pa.array(rows, pa.int64())
+            columns = [batch.column(0).take(places), pa.array(pieces, pa.int32())]
+            columns += [*(pa.array(c, pa.int64()) for c in (starts, lengths, sums)), batch.column(2).take(places)]
+            names = [key, "piece", "start", "length", "ids_crc32", "part"]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.binary())] * with_ids, names + ["ids"] * with_ids)
         # Workers live on after their tasks; later stages need the room.
         encoder.cache_clear()
 
-    return docs.select(key, text).mapInArrow(cut, schema)
+    return docs.select(key, text, F.coalesce(F.lit("") if part is None else part, F.lit("")).alias("part")).mapInArrow(cut, schema)
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Pattern:
@@ -157,30 +168,50 @@ def places(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, int, int, int
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``part`` and a ``length`` of 1 to ``capacity``.
 
-    Reads ``pieces`` several times; pass a saved table.
+    Sequences are numbered by part, in the order of its text.  Reads ``pieces``
+    several times; pass a saved table.
     """
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    spots = pieces.sparkSession.createDataFrame(
-        list(places(plan_patterns(counts, capacity))), "length long, first long, last long, sequence long, times long, at long"
-    )
+
+    def plan(lengths: pd.DataFrame) -> pd.DataFrame:
+        counts = dict(zip(lengths["length"].tolist(), lengths["count"].tolist()))
+        spots = pd.DataFrame(places(plan_patterns(counts, capacity)), columns=["length", "first", "last", "sequence", "times", "at"])
+        return spots.assign(part=lengths["part"].iloc[0])
+
+    spots = "length long, first long, last long, sequence long, times long, at long, part string"
+    planned = pieces.groupBy("part", "length").count().groupBy("part").applyInPandas(plan, spots).checkpoint()
+    earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sequences = planned.groupBy("part").agg(F.max(F.col("sequence") + F.col("times")).alias("n"))
+    firsts = sequences.select("part", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("sequences_before"))
+
     # Numbering by blocks, so that a very common length doesn't fill one task.
     dealt = pieces.withColumn("block", F.pmod(F.xxhash64(key, "piece"), F.lit(4 * shuffle_partitions(pieces))))
-    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("length", "block").count().select("length", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("length", "block").orderBy(key, "piece")
-    numbered = dealt.withColumn("number", F.row_number().over(inside) - 1).join(starts, ["length", "block"]).withColumn("number", F.col("number") + F.col("before"))
-    # The plan has a few thousand rows at most, whatever the number of pieces.
-    placed = numbered.join(F.broadcast(spots), "length").filter("number between first and last")
-    turn = F.col("number") - F.col("first")
+    earlier = Window.partitionBy("part", "length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("part", "length", "block").count().withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    # The places that each block's pieces take, so that the pieces themselves move only once.
+    spots_of_block = (
+        starts.join(planned, ["part", "length"]).filter("before <= last and before + count > first").drop("count").join(firsts, "part")
+    )
+    inside = Window.partitionBy("part", "length", "block").orderBy(key, "piece")
+    numbered = dealt.withColumn("within", F.row_number().over(inside) - 1)
+    placed = numbered.join(spots_of_block, ["part", "length", "block"]).filter("before + within between first and last")
+    turn = F.col("before") + F.col("within") - F.col("first")
     return placed.select(
-        *pieces.columns,
-        (F.col("sequence") + turn % F.col("times")).alias("sequence_id"),
+        *(c for c in pieces.columns if c != "part"),
+        (F.col("sequences_before") + F.col("sequence") + turn % F.col("times")).alias("sequence_id"),
         (F.col("at") + F.floor(turn / F.col("times")) * F.col("length")).alias("offset"),
     )
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    ranks_file: str,
+    capacity: int = CAPACITY,
+    key: str = "doc_id",
+    text: str = "text",
+    with_ids: bool = False,
+    part: Column | None = None,
+) -> DataFrame:
     """Cut, save and pack all documents; see ``cut_documents`` and ``pack``."""
-    return pack(cut_documents(docs, ranks_file, capacity, key=key, text=text, with_ids=with_ids).checkpoint(), capacity, key)
+    return pack(cut_documents(docs, ranks_file, capacity, key=key, text=text, with_ids=with_ids, part=part).checkpoint(), capacity, key)
