@@ -35,8 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence."""
-    return packing.pack_documents(docs, queries.ranks_file())
+    """Token ids of every piece of every document, and its place in a sequence.
+
+    The files of the documents, by name, are in training order; so are the sequences.
+    """
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    return packing.pack_documents(docs, queries.ranks_file(), with_ids=True, part=file)
 
 
 STAGES = [
