@@ -180,7 +180,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> Da
         return spots.assign(part=lengths["part"].iloc[0])
 
     spots = "length long, first long, last long, sequence long, times long, at long, part string"
-    planned = pieces.groupBy("part", "length").count().groupBy("part").applyInPandas(plan, spots).checkpoint()
+    # A stated number of partitions, since Spark would join such small ones and plan all parts in one task.
+    counts = pieces.groupBy("part", "length").count().repartition(shuffle_partitions(pieces), "part")
+    planned = counts.groupBy("part").applyInPandas(plan, spots).checkpoint()
     earlier_parts = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sequences = planned.groupBy("part").agg(F.max(F.col("sequence") + F.col("times")).alias("n"))
     firsts = sequences.select("part", F.coalesce(F.sum("n").over(earlier_parts), F.lit(0)).alias("sequences_before"))
