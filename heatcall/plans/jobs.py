@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import audit, cleaning, spelling, summaries
+from heatcall.operators import audit, cleaning, history, spelling, summaries
 from heatcall.operators.labels import Lists
 from heatcall.plans import reports
 from heatcall.plans.stages import input_fingerprint, run_stages
@@ -164,6 +164,54 @@ def merge_call_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_extracts(spark, dataset_root(spark, "amendments", data_dir), calls)
 
 
+def add_rows(spark: SparkSession, root: str, calls: DataFrame, done: Sequence[str], run: str) -> tuple[str, int]:
+    """Save the distinct numbered rows that the ``done`` runs haven't brought, in ``root/added``.
+
+    Returns their path and number.  Rows of different extracts always differ, so only
+    the rows held for these same extracts are read.
+    """
+    rows = audit.numbered_rows(calls)
+    if done:
+        # One name per extract file: a bounded list, not data.
+        names = [r[0] for r in calls.select("source_file").distinct().collect()]
+        held = held_rows(spark, root, done).filter(F.col("extract").isin(names) | F.col("extract").isNull())
+        rows = rows.subtract(held.select(rows.columns))
+    added = f"{root}/added/run={run}"
+    return added, write_parquet(rows.distinct().withColumn("extract", F.col("source_file")), added, partition_by=["extract"])
+
+
+def held_rows(spark: SparkSession, root: str, done: Sequence[str]) -> DataFrame:
+    """The rows that the ``done`` runs brought, with their ``run`` and ``extract``."""
+    return spark.read.schema(f"{CALLS_SCHEMA}, run string, extract string").parquet(f"{root}/added").filter(F.col("run").isin(list(done)))
+
+
+def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the extracts to the history of all calls' versions, and return it."""
+    calls = Study.load(spark, data_dir).tables.calls
+    return extend_history(spark, dataset_root(spark, "history", data_dir), calls)
+
+
+def extend_history(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
+    """Add the rows of one or more extracts to the version history kept under ``root``.
+
+    Only incident numbers with new rows get their versions anew; all others keep theirs.
+    Running an extract again changes nothing, and any order of extracts gives the same
+    table.  Let one run at a time write to a ``root``.
+    """
+    done = storage.complete_runs(spark, f"{root}/versions")
+    run = storage.new_run_name()
+    added, new = add_rows(spark, root, calls, done, run)
+    if done and not new:
+        return spark.read.parquet(f"{root}/versions/{done[-1]}")
+    rows = spark.read.schema(CALLS_SCHEMA).parquet(added)
+    if not done:
+        return save_table(spark, history.version_history(rows), f"{root}/versions/{run}")
+    touched = rows.select("incident_number").distinct()
+    earlier = held_rows(spark, root, done).join(touched, "incident_number", "left_semi").select(rows.columns)
+    untouched = spark.read.parquet(f"{root}/versions/{done[-1]}").join(touched, "incident_number", "left_anti")
+    return save_table(spark, history.version_history(rows.union(earlier)).unionByName(untouched), f"{root}/versions/{run}")
+
+
 def upsert_extracts(spark: SparkSession, root: str, calls: DataFrame) -> DataFrame:
     """Upsert the rows of one or more extracts into the current versions kept under ``root``.
 
@@ -174,17 +222,9 @@ def upsert_extracts(spark: SparkSession, root: str, calls: DataFrame) -> DataFra
     nothing, and any order of extracts gives the same table.  A run counts once its
     current versions are committed.  Let one run at a time write to a ``root``.
     """
-    rows = audit.numbered_rows(calls)
     done = storage.complete_runs(spark, f"{root}/current")
-    if done:
-        # One name per extract file: a bounded list, not data.
-        names = [r[0] for r in calls.select("source_file").distinct().collect()]
-        held = spark.read.schema(f"{CALLS_SCHEMA}, run string, extract string").parquet(f"{root}/added")
-        held = held.filter(F.col("run").isin(done) & (F.col("extract").isin(names) | F.col("extract").isNull()))
-        rows = rows.subtract(held.select(rows.columns))
     run = storage.new_run_name()
-    added = f"{root}/added/run={run}"
-    new = write_parquet(rows.distinct().withColumn("extract", F.col("source_file")), added, partition_by=["extract"])
+    added, new = add_rows(spark, root, calls, done, run)
     if done and not new:
         return spark.read.parquet(f"{root}/current/{done[-1]}")
     versions = spark.read.schema(CALLS_SCHEMA).parquet(added).select(*C.RAW_CALL_COLUMNS, F.lit(1).cast("long").alias("versions"))

@@ -394,6 +394,54 @@ ranked AS (
 )
 SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 """
+CALL_VERSION_HISTORY = """
+WITH ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY incident_number
+        ORDER BY received_at, source_file, primary_impression NULLS FIRST, incident_date NULLS FIRST,
+            arrived_on_scene_time NULLS FIRST, zipcode NULLS FIRST, destination_patient_disposition NULLS FIRST,
+            destination_code NULLS FIRST) AS place
+    FROM ems_calls WHERE incident_number <> ''
+),
+compared AS (
+    SELECT o.*, CASE WHEN p.place IS NULL THEN [] ELSE list_filter([
+        CASE WHEN o.incident_date IS DISTINCT FROM p.incident_date THEN 'incident_date' END,
+        CASE WHEN o.arrived_on_scene_time IS DISTINCT FROM p.arrived_on_scene_time THEN 'arrived_on_scene_time' END,
+        CASE WHEN o.primary_impression IS DISTINCT FROM p.primary_impression THEN 'primary_impression' END,
+        CASE WHEN o.zipcode IS DISTINCT FROM p.zipcode THEN 'zipcode' END,
+        CASE WHEN o.destination_patient_disposition IS DISTINCT FROM p.destination_patient_disposition
+            THEN 'destination_patient_disposition' END,
+        CASE WHEN o.destination_code IS DISTINCT FROM p.destination_code THEN 'destination_code' END
+    ], lambda c: c IS NOT NULL) END AS changed
+    FROM ordered o LEFT JOIN ordered p ON p.incident_number = o.incident_number AND p.place = o.place - 1
+)
+SELECT incident_number, incident_date, arrived_on_scene_time, primary_impression, zipcode,
+    destination_patient_disposition, destination_code,
+    CAST(row_number() OVER (PARTITION BY incident_number ORDER BY place) AS INTEGER) AS version,
+    received_at AS valid_from, lead(received_at) OVER (PARTITION BY incident_number ORDER BY place) AS valid_to, changed
+FROM compared WHERE place = 1 OR len(changed) > 0
+"""
+RATIO_ERROR_MARGINS = STUDY_BASE.rstrip() + """,
+months AS (SELECT DISTINCT date_trunc('month', reading_time) AS month FROM clean_readings WHERE reading_time IS NOT NULL),
+cells AS (
+    SELECT primary_impression_group, bucket, count(*) AS calls FROM enriched
+    WHERE primary_impression_group <> 'Other' AND bucket <> '110s' GROUP BY ALL
+),
+monthly_calls AS (
+    SELECT primary_impression_group, bucket, date_trunc('month', temp_time_legacy) AS month, count(*) AS n FROM enriched GROUP BY ALL
+),
+monthly_hours AS (SELECT bucket, date_trunc('month', reading_time) AS month, count(*) AS n FROM clean_readings GROUP BY ALL),
+whole AS (SELECT c.*, h.hours, CAST(h.hours AS DOUBLE) / c.calls AS hours_per_call FROM cells c JOIN hours h USING (bucket)),
+without AS (
+    SELECT w.*, w.calls - coalesce(c.n, 0) AS calls_left, w.hours - coalesce(h.n, 0) AS hours_left
+    FROM whole w CROSS JOIN months m
+    LEFT JOIN monthly_calls c ON c.primary_impression_group = w.primary_impression_group AND c.bucket = w.bucket AND c.month = m.month
+    LEFT JOIN monthly_hours h ON h.bucket = w.bucket AND h.month = m.month
+)
+SELECT primary_impression_group, bucket, hours, calls, hours_per_call,
+    CASE WHEN min(calls_left) > 0 THEN sqrt((count(*) - 1.0) / count(*) * sum(
+        CASE WHEN calls_left > 0 THEN pow(CAST(hours_left AS DOUBLE) / calls_left - hours_per_call, 2) END)) END AS std_error
+FROM without GROUP BY ALL
+"""
 FILL_MISSING_HOURS = STUDY_BASE.rstrip() + """,
 timed AS (SELECT reading_time, degree, CAST(reading_time AS DATE) AS day FROM clean_readings WHERE reading_time IS NOT NULL),
 per_time AS (SELECT reading_time, avg(degree) AS at_time FROM timed GROUP BY reading_time),
@@ -455,6 +503,8 @@ BY_QUERY = {
     "enrich_calls_nearest": ENRICHED_CALLS_NEAREST,
     "care_categories": CARE_CATEGORIES,
     "call_counts_cube": CALL_COUNTS_CUBE,
+    "call_version_history": CALL_VERSION_HISTORY,
+    "ratio_error_margins": RATIO_ERROR_MARGINS,
     "quarantine_call_records": QUARANTINED_CALLS,
     "quarantine_readings": QUARANTINED_READINGS,
     "ratio_by_group": RATIO_BY_GROUP,

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators import adjusted, audit, cleaning, cube, enrich, heat_waves, series, spelling, summaries, temperature_effect
+from heatcall.operators import (
+    adjusted, audit, cleaning, cube, enrich, error_margins, heat_waves, series, spelling, summaries, temperature_effect, turning_temperature,
+)
 from heatcall.operators.matrix import PERCENT, RATIO, ZSCORE, LabelFilter
 from heatcall.plans.study import Study
 
@@ -334,6 +336,19 @@ def temperature_effect_by_category(spark: SparkSession, data_dir: str) -> DataFr
     return temperature_effect.effect_by_category(study.calls, study.readings, study.cfg.reading_minute)
 
 
+def turning_temperature_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The degree at which each condition category's calls per hour turn, and the slopes around it."""
+    study = Study.load(spark, data_dir)
+    return turning_temperature.turn_by_category(study.enriched(C.NEAREST), study.readings)
+
+
+def ratio_error_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of ``ratio_by_group`` with its calls, hours and standard error."""
+    study = Study.load(spark, data_dir)
+    labels = LabelFilter(C.GROUP, **WITHOUT_OTHER)
+    return error_margins.ratio_error_margins(study.enriched(), study.readings, C.GROUP, study.cfg.matrix_buckets, labels)
+
+
 def call_counts_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls and hours per call for every label level, area and bucket at once."""
     study = Study.load(spark, data_dir)

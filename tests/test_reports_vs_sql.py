@@ -21,6 +21,8 @@ REPORTS = {
     "enrich_calls_nearest": reports.enrich_calls_nearest,
     "care_categories": reports.care_categories,
     "call_counts_cube": reports.call_counts_cube,
+    "call_version_history": jobs.call_version_history,
+    "ratio_error_margins": reports.ratio_error_margins,
     "quarantine_call_records": reports.quarantine_call_records,
     "quarantine_readings": reports.quarantine_readings,
     "ratio_by_group": reports.ratio_by_group,
