@@ -250,6 +250,12 @@ def ingest_call_extracts(spark: SparkSession, folder: str, out: str) -> DataFram
     return save_table(spark, extracts.read_call_extracts(spark, extracts.list_extracts(spark, folder)), out)
 
 
+def ingest_call_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Land the calls on all sheets of every workbook under ``folder`` as one Parquet table at ``out``."""
+    calls = workbooks.read_workbooks(spark, folder, C.RAW_CALL_COLUMNS, all_sheets=True)
+    return save_table(spark, calls.withColumn("received_at", F.col("received_at").cast("timestamp_ntz")), out)
+
+
 def ingest_weather_workbooks(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Decode every workbook under ``folder`` into one raw readings table at ``out``."""
     return save_table(spark, workbooks.read_workbooks(spark, folder, C.RAW_READING_COLUMNS), out)

@@ -116,6 +116,35 @@ def test_workbooks_decode_in_parallel_by_header_name(spark, scratch):
     ]
 
 
+def test_calls_are_read_from_all_sheets_by_header(spark, scratch):
+    # Made-up calls; control characters are stored as a spreadsheet program stores them.
+    sheets = [
+        [["Incident Number", "Incident Postal Code (E8.15)"], ["  a  b ", "21201"], ["", None]],
+        [["Incident Postal Code (E8.15)", "Received At", "Crew", "Incident Number"], [None, "2016-07-04 10:00:00.000001", "x", "_x000D__x005F_x000D_"]],
+        [["Incident Number"]],
+        [],
+    ]
+    os.makedirs(f"{scratch}/books")
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    package = "http://schemas.openxmlformats.org/package/2006/relationships"
+    with zipfile.ZipFile(f"{scratch}/books/all calls.xlsx", "w") as zf:
+        names = "".join(f'<sheet name="{i}" sheetId="{i + 1}" r:id="r{i}"/>' for i in range(len(sheets)))
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>{names}</sheets></workbook>')
+        targets = "".join(f'<Relationship Id="r{i}" Target="worksheets/{i}.xml"/>' for i in range(len(sheets)))
+        zf.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{package}">{targets}</Relationships>')
+        for i, rows in enumerate(sheets):
+            cells = ["".join("<c/>" if v is None else f'<c t="inlineStr"><is><t>{v}</t></is></c>' for v in row) for row in rows]
+            zf.writestr(f"xl/worksheets/{i}.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(f"<row>{c}</row>" for c in cells)}</sheetData></worksheet>')
+    got = jobs.ingest_call_workbooks(spark, f"{scratch}/books", f"{scratch}/landing")
+    assert got.columns == C.RAW_CALL_COLUMNS
+    assert sorted(map(tuple, got.select("incident_number", "zipcode", "received_at").collect())) == [
+        ("", None, None), ("\r_x000D_", None, datetime(2016, 7, 4, 10, 0, 0, 1)), ("  a  b ", "21201", None),
+    ]
+    os.makedirs(f"{scratch}/none")
+    assert workbooks.read_workbooks(spark, f"{scratch}/none", C.RAW_CALL_COLUMNS).count() == 0
+
+
 def test_stages_resume_and_ignore_partial_writes(spark, small_dir, scratch):
     root = f"{scratch}/stages"
     calls = stages.run_stages(spark, small_dir, root, until="clean_calls")
