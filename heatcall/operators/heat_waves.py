@@ -35,7 +35,9 @@ def excess_calls(calls: DataFrame, readings: DataFrame, hot_degree: int = 90, le
     days = days_with_waves(readings, hot_degree, least_days)
     category = F.col(C.CATEGORY_COL)
     per_day = calls.groupBy(F.to_date("arrive_time").alias("day"), category).agg(F.count("*").alias("calls"))
-    counted = per_day.join(days, "day")
+    # Compared null-safely, so that Spark infers no filter on the calls' day, which it would
+    # evaluate for every raw row with the whole time parser in it.
+    counted = per_day.join(days.withColumnRenamed("day", "on"), F.col("day").eqNullSafe(F.col("on")))
 
     quiet = F.col("wave").isNull()
     months = days.filter(quiet).groupBy("month").agg(F.count("*").alias("days"))

@@ -70,7 +70,10 @@ def effect_by_category(calls: DataFrame, readings: DataFrame, reading_minute: in
     """
     category = C.CATEGORY_COL
     counted = calls.groupBy(category, F.col(C.SNAP_KEYS[C.NEAREST]).alias("hour")).agg(F.count("*").alias("calls"))
-    cells = counted.join(hours_to_compare(readings, reading_minute), "hour").select(category, "calls", "degree", "compared")
+    hours = hours_to_compare(readings, reading_minute).withColumnRenamed("hour", "at")
+    # Compared null-safely: from a plain comparison Spark would infer filters on the calls'
+    # hour and evaluate them, with the whole time parser in them, for every raw row.
+    cells = counted.join(hours, F.col("hour").eqNullSafe(F.col("at"))).select(category, "calls", "degree", "compared")
 
     def estimate(cell: pd.DataFrame) -> pd.DataFrame:
         sizes = cell["compared"].map(len).to_numpy()

@@ -10,6 +10,7 @@ import pytest
 
 from heatcall import config as C
 from heatcall.operators.temperature_effect import conditional_effect, effect_by_category
+from heatcall.plans import reports
 
 
 def test_effect_by_hand(spark):
@@ -38,3 +39,10 @@ def test_effect_is_the_likeliest(spread):
     effect, error = conditional_effect(calls.astype(float), gaps.reshape(-1), np.arange(0, 250, 5))
     for aside in (-0.1, 0.1):
         assert likelihood(effect) - likelihood(effect + aside * error) == pytest.approx(0.005, rel=0.05)
+
+
+@pytest.mark.parametrize("report", [reports.temperature_effect_by_category, reports.heat_wave_excess_calls])
+def test_filters_on_raw_calls_do_not_parse_times(spark, small_dir, report):
+    plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.split("\n") if "Filter" in line and "arrived_on_scene_time" in line]
+    assert filters and not any("make_timestamp" in line for line in filters)
