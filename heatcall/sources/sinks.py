@@ -40,13 +40,13 @@ def write_csv(df: DataFrame, path: str) -> int:
 
     Empty strings are written as ``""``, so ``read_csv`` gives back every value
     as it was.  A text that equals the null token could not be told from null
-    again: it fails the job.
+    again: it fails the job.  The files are compressed (``.csv.gz``).
     """
     texts = [F.col(f"`{name}`") for name, kind in df.dtypes if kind == "string"]
     clashes = F.count_if(F.exists(F.array(*texts), lambda v: v.eqNullSafe(CSV_NULL)) if texts else F.lit(False))
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), clashes.alias("clashes"))
-    observed.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    observed.write.mode("errorifexists").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path, compression="gzip")
     if obs.get["clashes"]:
         raise ValueError(f"{obs.get['clashes']} rows of {path} hold the text {CSV_NULL!r}, which stands for null")
     return int(obs.get["rows"])

@@ -22,6 +22,8 @@ def test_csv_sink_keeps_nulls_and_empty_strings_apart(spark, scratch):
     df = calls_df(spark, rows)
     path = f"{scratch}/out"
     assert sinks.write_csv(df, path) == 3
+    written = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert written and all(name.endswith(".csv.gz") for name in written)
     back = sinks.read_csv(spark, path, df.schema)
     got = {r.incident_number: (r.primary_impression, r.destination_code) for r in back.collect()}
     assert got == {"a": ("", "4"), "b": (None, "4"), "c": ("Asthma", "")}
