@@ -7,20 +7,40 @@ Writers never delete: each call writes a new folder, and Spark's
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Text written for null in CSV outputs; empty strings stay empty and quoted.
 CSV_NULL = "NA"
+# Partitions that a task writes at the same time; with more of them it sorts its rows.
+OPEN_PARTITIONS = 64
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes begun inside keep a file open for each partition.
+
+    Otherwise every task sorts its rows by partition first, on disk if they are many.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as a typed Parquet table at a new ``path``; returns its rows."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+    with unsorted_partitions(df.sparkSession):
+        observed.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return int(obs.get["rows"])
 
 

@@ -30,6 +30,18 @@ def test_csv_sink_keeps_nulls_and_empty_strings_apart(spark, scratch):
     assert storage.is_complete(spark, path)
 
 
+def test_partitions_are_written_without_a_sort_and_the_session_stays_as_it_was(spark, scratch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(KeyError), sinks.unsorted_partitions(spark):
+        assert int(spark.conf.get(name)) > 3
+        raise KeyError
+    rows = spark.range(100).selectExpr("id", "id % 3 AS part")
+    assert sinks.write_parquet(rows, f"{scratch}/out", ["part"]) == 100
+    assert spark.conf.get(name) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect())) == [(i, i % 3) for i in range(100)]
+
+
 def _write_extract(path: str, headers: list[str], rows: list[list[str | None]]) -> None:
     with open(path, "w", newline="") as fh:
         writer = csv.writer(fh)
