@@ -8,37 +8,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatcall import config as C
-from heatcall.operators.audit import PREFERENCE
+from heatcall.operators.audit import gather_versions
 
 # What a call says, as opposed to where and when its record came in.
 CONTENT = [c for c in C.RAW_CALL_COLUMNS if c not in ("source_file", "received_at")]
+# What is known of a version.
+VERSION = ["version", "valid_from", "valid_to", "changed"]
 
 
-def version_history(rows: DataFrame) -> DataFrame:
-    """One row per version of each incident number in ``rows`` (raw rows with a number).
+def mark_versions(rows: DataFrame) -> DataFrame:
+    """The distinct rows in ``rows`` (raw rows with a number), the last one of each version with what is known of it.
 
     Versions follow the order of receipt.  A row that says the same as the one before
-    it starts none, so repeated rows change nothing.  ``valid_to`` is null for the last
-    version; ``changed`` names the columns that differ from the version before.
-    The rows are shuffled once, by incident number.
+    it starts none.  ``valid_to`` is null for the last version; ``changed`` names the
+    columns that differ from the version before.  These columns, ``version`` and
+    ``valid_from`` are null in all other rows.  The rows are shuffled and sorted once.
     """
-    by_number = Window.partitionBy("incident_number")
-    in_order = by_number.orderBy(*PREFERENCE)
-    before = F.lag(F.struct(*CONTENT)).over(in_order)
+    gathered, in_order = gather_versions(rows)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def differs(column: str) -> Column:
-        return F.when(~F.col(column).eqNullSafe(F.col("before")[column]), F.lit(column))
+        return F.when(~F.col(column).eqNullSafe(F.col("_before")[column]), F.lit(column))
 
-    first = F.col("before").isNull()
+    first = F.col("_before").isNull()
     changed = F.when(first, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*map(differs, CONTENT))))
-    starts = rows.withColumn("before", before).withColumn("changed", changed).filter(first | (F.size("changed") > 0))
-    return starts.select(
-        *CONTENT,
-        F.row_number().over(in_order).alias("version"),
-        F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(in_order).alias("valid_to"),
-        "changed",
+    starts = first | (F.size("_changed") > 0)
+    compared = gathered.withColumn("_before", F.lag(F.struct(*CONTENT)).over(in_order)).withColumn("_changed", changed)
+    begun = compared.withColumn("_start", F.when(starts, F.struct(F.col("received_at").alias("valid_from"), F.col("_changed").alias("changed"))))
+    after = F.lead(F.struct("source_file", "received_at", F.col("_start").isNotNull().alias("starts"))).over(in_order)
+    known = begun.select(
+        *rows.columns,
+        after.alias("_after"),
+        F.count("_start").over(so_far).cast("int").alias("_version"),
+        F.last("_start", ignorenulls=True).over(so_far).alias("_start"),
     )
+    ends = F.col("_after").isNull() | F.col("_after.starts")
+    # Equal rows follow each other, and the last of them stays.
+    again = ~ends & (F.col("_after.source_file").eqNullSafe(F.col("source_file"))) & F.col("_after.received_at").eqNullSafe(F.col("received_at"))
+    marks = {"version": F.col("_version"), "valid_from": F.col("_start.valid_from"), "valid_to": F.col("_after.received_at"), "changed": F.col("_start.changed")}
+    return known.filter(~again).select(*rows.columns, *[F.when(ends, value).alias(name) for name, value in marks.items()])
+
+
+def marked_versions(marked: DataFrame) -> DataFrame:
+    """The versions among rows from ``mark_versions``, where these lie."""
+    return marked.filter(F.col("version").isNotNull()).select(*CONTENT, *VERSION)
+
+
+def version_history(rows: DataFrame) -> DataFrame:
+    """One row per version of each incident number in ``rows``; see ``mark_versions``."""
+    return marked_versions(mark_versions(rows))
 
 
 def calls_as_of(history: DataFrame, moment: datetime) -> DataFrame:

@@ -206,11 +206,11 @@ def extend_history(spark: SparkSession, root: str, calls: DataFrame) -> DataFram
     """
     done = storage.complete_runs(spark, f"{root}/versions")
     run = storage.new_run_name()
-    added, new = add_rows(spark, root, calls, done, run, DataFrame.distinct)
+    added, new = add_rows(spark, root, calls, done, run, history.mark_versions)
     if done and not new:
         return spark.read.parquet(f"{root}/versions/{done[-1]}")
     if not done:
-        return save_table(spark, history.version_history(added), f"{root}/versions/{run}")
+        return save_table(spark, history.marked_versions(added), f"{root}/versions/{run}")
     rows = added.select(*C.RAW_CALL_COLUMNS)
     touched = rows.select("incident_number").distinct()
     earlier = held_rows(spark, root, done).join(touched, "incident_number", "left_semi").select(rows.columns)
