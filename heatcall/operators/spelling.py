@@ -75,7 +75,8 @@ def typing_errors(calls: DataFrame, lists: Lists) -> DataFrame:
     has itself as its one candidate.
     """
     used = calls.filter(F.col(C.IMPRESSION).isNotNull()).groupBy(F.col(C.IMPRESSION).alias("typed_impression")).agg(F.count("*").alias("calls"))
-    used = used.withColumn("typed_key", label_key(F.col("typed_impression")))
+    # Used twice below; saved, the labels are counted in one pass over the calls.
+    used = used.withColumn("typed_key", label_key(F.col("typed_impression"))).checkpoint()
     values = lists.lists.filter(F.col("list_name").isin(C.OTHER_IMPRESSION, C.CATEGORY)).select("value")
     # Spellings of one key are one label; a typed one of them stays as it is.
     listed = values.groupBy(label_key(F.col("value")).alias("key")).agg(F.min("value").alias("value"), F.collect_set("value").alias("spellings"))

@@ -56,3 +56,11 @@ def test_labels_without_calls_or_lists(spark):
     lists = Lists(spark.createDataFrame([], LIST_SCHEMA), 0)
     calls = cleaning.clean_calls(calls_df(spark, []), lists)
     assert spelling.correct_typing_errors(calls, spelling.typing_errors(calls, lists), lists).count() == 0
+
+
+def test_labels_are_counted_in_one_pass_over_the_calls(spark, scratch):
+    lists = Lists(spark.createDataFrame([("category", "Asthma", "Respiratory", 1)], LIST_SCHEMA), 1)
+    calls_df(spark, [call(impression="Astma"), call(impression="Asthma")]).write.parquet(f"{scratch}/calls")
+    errors = spelling.typing_errors(spark.read.parquet(f"{scratch}/calls"), lists)
+    assert "parquet" not in errors._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.typed_impression, r.calls, r.corrected) for r in errors.collect()) == [("Asthma", 1, "Asthma"), ("Astma", 1, "Asthma")]
