@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import glob
+import gzip
 import io
 import os
 import zipfile
@@ -242,3 +244,13 @@ def test_extracts_keep_line_breaks_and_extra_columns(spark, scratch):
         ("2015.csv", None, "", "Transported"), ("2016.csv", 'said "X"\nend', "4", None),
     ]
     assert found[1].primary_impression == 'Fall, "slip" off' and found[0].received_at is not None
+
+
+def test_csv_files_are_compressed_at_the_fastest_level(spark, scratch):
+    df = spark.range(0, 20000, 1, 1).selectExpr("concat('call ', id * 7919 % 10007, ' of ', id) as text")
+    sinks.write_csv(df, f"{scratch}/fast")
+    (path,) = glob.glob(f"{scratch}/fast/*.csv.gz")
+    with gzip.open(path) as file:
+        text = file.read()
+    fast, usual = (len(gzip.compress(text, level)) for level in (1, 6))
+    assert abs(os.path.getsize(path) - fast) < abs(os.path.getsize(path) - usual)
