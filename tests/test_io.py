@@ -7,6 +7,7 @@ import glob
 import gzip
 import io
 import os
+import shutil
 import zipfile
 from datetime import datetime
 
@@ -208,7 +209,9 @@ def test_plain_extracts_need_only_the_agency_columns(spark, scratch):
     assert [r.unit for r in got] == [None, "M7"]
 
 
-def test_readers_find_the_newest_complete_run(spark, small_dir):
+def test_readers_find_the_newest_complete_run(spark, small_dir, scratch):
+    # A copy of its own has no runs yet, whatever earlier tests have left.
+    small_dir = shutil.copytree(small_dir, f"{scratch}/data")
     jobs.calls_per_bucket(spark, small_dir)
     jobs.calls_per_bucket(spark, small_dir)
     root = jobs.job_root(spark, "bucket_counts", small_dir)
